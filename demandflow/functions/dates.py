@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_DAY = 86_400_000_000
@@ -14,9 +13,12 @@ MICROS_PER_DAY = 86_400_000_000
 def strict_date(text: Column) -> Column:
     """``yyyy-MM-dd`` text naming a real calendar day as a date, else NULL.
 
-    Nothing is trimmed: a trailing blank or another layout gives NULL.
+    Nothing is trimmed: a trailing blank or another layout gives NULL. The
+    text must equal its own parsed date printed back as ``yyyy-MM-dd``; that
+    round trip of a cast is exact and much cheaper than a pattern parser.
     """
-    return F.when(text.rlike(ISO_DATE_PATTERN), F.try_to_date(text, "yyyy-MM-dd"))
+    parsed = text.try_cast("date")
+    return F.when(parsed.cast("string") == text, parsed)
 
 
 def utc_date(ts: Column) -> Column:
