@@ -80,14 +80,16 @@ def terms_policies(stats: DataFrame, terms: DataFrame) -> tuple[DataFrame, DataF
     return policies, rejected
 
 
-def classify(policies: DataFrame, positions: DataFrame, keys: Sequence[str] = ("store",)) -> DataFrame:
+def classify(policies: DataFrame, positions: DataFrame, keys: Sequence[str] = ("store",),
+             carry: Sequence[str] = ()) -> DataFrame:
     """Attach each series' latest count and classify it against its policy.
 
     A series with no count, or a null or negative count, keeps the counted
     value but has no status and no cover. Counts of unknown series are ignored.
+    ``carry`` names further position columns to keep.
     """
     keys = list(keys)
-    pos = positions.select(*keys, "on_hand")
+    pos = positions.select(*keys, "on_hand", *carry)
     joined = policies.join(pos, keys, "left")
     usable = F.col("on_hand").isNotNull() & (F.col("on_hand") >= 0)
     return joined.withColumn(

@@ -451,3 +451,14 @@ FROM (SELECT Store, ds, count(*) AS n,
       FROM (SELECT DISTINCT * FROM valid) GROUP BY Store, ds)
 GROUP BY 1
 """
+
+INTRADAY_HOURLY = _with() + """
+SELECT store, ds, hour, n_reports, running_sales, running_customers FROM (
+    SELECT Store AS store, ds, date_trunc('hour', sent_at AT TIME ZONE 'UTC') AS hour, count(*) OVER w AS n_reports,
+           Sales AS running_sales, Customers AS running_customers,
+           row_number() OVER (PARTITION BY Store, ds, date_trunc('hour', sent_at AT TIME ZONE 'UTC')
+                              ORDER BY sent_at DESC, report_id DESC) AS rn
+    FROM (SELECT DISTINCT * FROM valid) WHERE CAST(sent_at AT TIME ZONE 'UTC' AS DATE) = ds
+    WINDOW w AS (PARTITION BY Store, ds, date_trunc('hour', sent_at AT TIME ZONE 'UTC'))
+) WHERE rn = 1
+"""
