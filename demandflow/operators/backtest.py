@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from demandflow.errors import InvalidArgumentError
 from demandflow.functions.metrics import accuracy_aggs
 from demandflow.models.base import ForecastModel, check_horizon
+from demandflow.models.naive import SeasonalNaive
 from demandflow.functions.rounding import round_half_even
 
 
@@ -87,14 +88,49 @@ def fold_frames(panel: DataFrame, folds: int = 4, horizon: int = 42, keys: Seque
     return train, test
 
 
+def naive_predictions_in_place(panel: DataFrame, model: SeasonalNaive, folds: int = 4, horizon: int = 42,
+                               keys: Sequence[str] = ("store",)) -> DataFrame:
+    """Seasonal-naive backtest computed beside the test rows, with no join.
+
+    Each panel row is expanded to the folds it trains or tests. One window
+    per (series, fold) takes the residual std and the last season of the
+    training rows; the test rows then read their forecast from it. The panel
+    is already partitioned by series, which satisfies that window and the
+    later per-series scoring, so the whole backtest adds no shuffle.
+    """
+    f, h = check_folds(folds), check_horizon(horizon)
+    keys = list(keys)
+    m = model.season
+    part = Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0))
+    rows = _indexed(panel, keys).withColumn("_d", F.col("y") - F.lag("y", m).over(part.orderBy("ds")))
+    rows = rows.filter(F.col("_n") >= (f + 1) * h).withColumn("fold", F.explode(F.sequence(F.lit(0), F.lit(f - 1))))
+    rows = rows.withColumn("_start", F.col("_n") - (F.lit(f) - F.col("fold")) * h).filter(F.col("_idx") < F.col("_start") + h)
+    train = F.col("_idx") < F.col("_start")
+    fw = Window.partitionBy(*keys, "fold")
+    recent = F.when(train & (F.col("_idx") >= F.col("_start") - m), F.struct("_idx", "y"))
+    rows = rows.withColumn("_s", F.coalesce(F.stddev_samp(F.when(train, F.col("_d"))).over(fw), F.lit(0.0))).withColumn(
+        "_tail", F.sort_array(F.collect_list(recent).over(fw)))
+    test = rows.filter(~train).withColumn("step", (F.col("_idx") - F.col("_start") + 1).cast("int"))
+    size = F.size("_tail")
+    value = F.element_at(F.col("_tail"), (F.least(F.pmod(size + F.col("step") - 1, F.lit(m)), size - 1) + 1).cast("int")).getField("y")
+    margin = F.lit(model.z) * F.col("_s")
+    out = test.withColumn("yhat", value)
+    return out.select(
+        *keys, F.col("fold").cast("int").alias("fold"), F.lit(model.name).alias("model"), "step", "ds", "y", "yhat",
+        F.greatest(F.col("yhat") - margin, F.lit(0.0)).alias("yhat_lower"), (F.col("yhat") + margin).alias("yhat_upper"),
+    )
+
+
 def backtest_predictions(panel: DataFrame, model: ForecastModel, folds: int = 4, horizon: int = 42,
                          keys: Sequence[str] = ("store",), use_regressors: bool = False) -> DataFrame:
     """Forecasts of each fold from its training rows, paired with the actual test values.
 
     With ``use_regressors`` the model sees the true test-window regressors as
-    its future values.
+    its future values. The seasonal-naive model runs in place, without a join.
     """
     keys = list(keys)
+    if isinstance(model, SeasonalNaive) and not use_regressors:
+        return naive_predictions_in_place(panel, model, folds, horizon, keys)
     train, test = fold_frames(panel, folds, horizon, keys)
     fk = [*keys, "fold"]
     future = test.drop("y") if use_regressors else None

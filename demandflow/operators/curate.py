@@ -100,11 +100,20 @@ def enrich(latest: DataFrame, stores: DataFrame) -> DataFrame:
     return latest.join(dim, "Store", "left")
 
 
-def curate_sales(reports: DataFrame, stores: DataFrame, *, keep_version: bool = False) -> DataFrame:
+def curate_sales(reports: DataFrame, stores: DataFrame | None, *, keep_version: bool = False) -> DataFrame:
     """The curated table: one clean row per store and business date.
 
     With ``keep_version`` the winning report's ``sent_at`` and ``report_id``
     are kept, so later batches can be merged in by comparing versions.
+    Without ``stores`` the store attributes are NULL; jobs that never read
+    them skip the dimension join (it cannot change the rows, as the
+    dimension has one row per store).
     """
     latest = latest_report_per_day(valid_reports(reports))
-    return enrich(latest, stores).select(curated_columns(latest, keep_version=keep_version))
+    if stores is None:
+        enriched = latest.select("*", F.lit(None).cast("string").alias("StoreType"),
+                                 F.lit(None).cast("string").alias("Assortment"),
+                                 F.lit(None).cast("double").alias("CompetitionDistance"))
+    else:
+        enriched = enrich(latest, stores)
+    return enriched.select(curated_columns(latest, keep_version=keep_version))

@@ -90,7 +90,8 @@ def series_tail(panel: DataFrame, n: int, keys: Sequence[str] = ("store",)) -> D
     return out.filter(F.col("ds") > F.date_sub(F.col("_last_ds"), n)).drop("_last_ds")
 
 
-def demand_stats(series: DataFrame, keys: Sequence[str] = ("store",), window: int = 90, value: str = "y") -> DataFrame:
+def demand_stats(series: DataFrame, keys: Sequence[str] = ("store",), window: int = 90, value: str = "y",
+                 with_total: bool = False) -> DataFrame:
     """Mean and sample std of demand over the last ``window`` days, selling days only.
 
     The window ends at each series' own last date. A row counts when its
@@ -100,16 +101,20 @@ def demand_stats(series: DataFrame, keys: Sequence[str] = ("store",), window: in
     ``series`` may be the gap-free panel or the sparse curated rows (with
     ``value="sales"``): filled days have demand 0 and never count, and both
     end on the same last date, so the result is equal while the sparse form
-    skips the gap-filling expansion.
+    skips the gap-filling expansion. ``with_total`` adds the all-time
+    ``total_sales`` from the same pass.
     """
     keys = list(keys)
     recent = with_last_ds(series, keys)
     sel = F.when((F.col("ds") > F.date_sub(F.col("_last_ds"), window)) & (F.col(value) > 0), F.col(value))
-    return recent.groupBy(*keys).agg(
+    aggs = [
         F.coalesce(F.avg(sel), F.lit(0.0)).alias("avg_daily_demand"),
         F.coalesce(F.stddev_samp(sel), F.lit(0.0)).alias("demand_std"),
         F.count(sel).alias("n_selling_days"),
-    )
+    ]
+    if with_total:
+        aggs.append(F.sum(value).alias("total_sales"))
+    return recent.groupBy(*keys).agg(*aggs)
 
 
 def validate_history(valid: DataFrame) -> DataFrame:

@@ -50,15 +50,20 @@ class Inputs:
     def curated(self) -> DataFrame:
         return curate.curate_sales(self.reports, self.master)
 
+    @property
+    def sales(self) -> DataFrame:
+        """Curated rows without the store attributes, for jobs that never read them."""
+        return curate.curate_sales(self.reports, None)
+
     @property
     def panel(self) -> DataFrame:
-        return series.demand_panel(self.curated)
+        return series.demand_panel(self.sales)
 
     @property
     def total(self) -> DataFrame:
-        return series.total_series(self.curated)
+        return series.total_series(self.sales)
 
     @property
     def stats(self) -> DataFrame:
         """Recent selling-day demand per store, computed on the sparse curated rows."""
-        return series.demand_stats(self.curated, value="sales")
+        return series.demand_stats(self.sales.select("store", "ds", "sales"), value="sales")

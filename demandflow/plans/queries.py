@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from demandflow.models.naive import SeasonalNaive
 from demandflow.operators import backtest, curate, features, feeds, horizon, policies, reports, scenarios, series
 from demandflow.plans.inputs import Inputs
+from demandflow.session import work_dir
+from demandflow.sources import curated_table
 
 HORIZON = 42
 FOLDS = 4
@@ -21,14 +23,23 @@ TOP_STORES = 50
 
 # Curation and feeds -------------------------------------------------------
 
-def curate_store_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One clean row per store and business date."""
-    return Inputs(spark, data_dir).curated
+def curate_store_sales(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
+    """One clean row per store and business date, written as the curated table and its quarantine.
+
+    Returns the curated rows read back from the written table.
+    """
+    inp = Inputs(spark, data_dir)
+    path = table_path or work_dir(spark, "curated")
+    curated_table.curate_to_table(inp.reports, inp.master, path)
+    curated_table.write_quarantine(inp.reports, f"{path}_quarantine", "full")
+    return curated_table.read_curated(spark, path)
 
 
-def quarantine_invalid_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw reports curation rejects, with the first rule each breaks."""
-    return curate.quarantine_reports(Inputs(spark, data_dir).reports)
+def quarantine_invalid_reports(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
+    """Raw reports curation rejects, with the first rule each breaks, written as the quarantine table."""
+    path = table_path or work_dir(spark, "quarantine")
+    curated_table.write_quarantine(Inputs(spark, data_dir).reports, path, "full")
+    return spark.read.parquet(path).drop("batch")
 
 
 def current_supply_terms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +60,7 @@ def validate_history(spark: SparkSession, data_dir: str) -> DataFrame:
 # Series -------------------------------------------------------------------
 
 def series_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    return series.series_catalog(Inputs(spark, data_dir).curated)
+    return series.series_catalog(Inputs(spark, data_dir).sales)
 
 
 def demand_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +80,7 @@ def demand_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weekday_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return series.weekday_profile(Inputs(spark, data_dir).curated)
+    return series.weekday_profile(Inputs(spark, data_dir).sales)
 
 
 def demand_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,11 +88,11 @@ def demand_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def data_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    return series.data_completeness(Inputs(spark, data_dir).curated)
+    return series.data_completeness(Inputs(spark, data_dir).sales)
 
 
 def top_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    return series.top_series(Inputs(spark, data_dir).curated, TOP_STORES)
+    return series.top_series(Inputs(spark, data_dir).sales, TOP_STORES)
 
 
 # Features and horizon -----------------------------------------------------
@@ -199,12 +210,16 @@ def series_policies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stock_alert_table(inp: Inputs) -> DataFrame:
-    """Top stores by sales, policies from recent demand, classified against the latest counts."""
-    curated = inp.curated
-    top = series.top_series(curated, TOP_STORES).select("store")
-    chosen = curated.join(F.broadcast(top), "store", "left_semi")
-    stats = series.demand_stats(chosen, value="sales")
-    pol = policies.series_policies(stats)
+    """Top stores by sales, policies from recent demand, classified against the latest counts.
+
+    One pass over the curated rows gives every store's all-time total and
+    recent statistics; the top stores are then a per-partition top-n over
+    one row per store.
+    """
+    daily = inp.sales.select("store", "ds", "sales")
+    stats = series.demand_stats(daily, value="sales", with_total=True)
+    top = stats.orderBy(F.col("total_sales").desc(), F.col("store").asc()).limit(TOP_STORES)
+    pol = policies.series_policies(top)
     alerts = policies.classify(pol, feeds.latest_positions(inp.positions))
     return alerts.select("store", *policies.ALERT_COLUMNS)
 
@@ -236,7 +251,7 @@ def alerts_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def network_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
-    return reports.network_kpis(inp.total, inp.curated, stock_alert_table(inp))
+    return reports.network_kpis(inp.total, inp.sales, stock_alert_table(inp))
 
 
 def policy_sensitivity_grid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -278,15 +293,15 @@ def sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def promo_lift(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.promo_lift(Inputs(spark, data_dir).curated)
+    return reports.promo_lift(Inputs(spark, data_dir).sales)
 
 
 def demand_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.demand_anomalies(Inputs(spark, data_dir).curated)
+    return reports.demand_anomalies(Inputs(spark, data_dir).sales)
 
 
 def yoy_weekly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.yoy_weekly_growth(Inputs(spark, data_dir).curated)
+    return reports.yoy_weekly_growth(Inputs(spark, data_dir).sales)
 
 
 def late_report_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -294,7 +309,7 @@ def late_report_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def demand_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.demand_quantiles(Inputs(spark, data_dir).curated)
+    return reports.demand_quantiles(Inputs(spark, data_dir).sales)
 
 
 def report_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -303,3 +318,26 @@ def report_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_stores_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.approx_distinct_stores_daily(Inputs(spark, data_dir).valid)
+
+
+# Diagnostics ----------------------------------------------------------------
+
+def backtest_too_short(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores too short for the default backtest, with their row counts."""
+    return backtest.too_short(Inputs(spark, data_dir).panel, FOLDS, HORIZON)
+
+
+def rejected_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scenarios refused because their multiplier is not > 0."""
+    return scenarios.rejected_scenarios(Inputs(spark, data_dir).scenarios)
+
+
+def invalid_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores with positive demand whose current terms are invalid, so they get no terms-based policy."""
+    inp = Inputs(spark, data_dir)
+    return policies.terms_policies(inp.stats, feeds.current_terms(inp.terms))[1]
+
+
+def alert_count_problems(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerted stores whose latest count is missing or negative."""
+    return policies.alert_diagnostics(stock_alert_table(Inputs(spark, data_dir)))
