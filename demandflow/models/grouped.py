@@ -78,7 +78,7 @@ class GroupedModel(ForecastModel):
                 if len(pdf) < min_rows:
                     raise ValueError(f"needs {min_rows} rows, has {len(pdf)}")
                 if fut is not None:
-                    fut = fut.sort_values("step").reset_index(drop=True)
+                    fut = fut.rename(columns={f"_future_{r}": r for r in regs}).sort_values("step").reset_index(drop=True)
                 out = fit(pdf[["ds", "y", *regs]], fut, h)
                 vals = out[["yhat", "yhat_lower", "yhat_upper"]].to_numpy(dtype=float)
                 if len(out) != h or not np.all(np.isfinite(vals)):
@@ -95,7 +95,9 @@ class GroupedModel(ForecastModel):
         if future is None:
             result = hist.groupBy(*group_keys).applyInPandas(lambda key, pdf: one_series(key, pdf, None), schema)
         else:
-            fut = future.select(*keys, "step", *self.regressors)
+            # Future regressors travel under their own names: the two sides of a cogroup
+            # must not share column names beyond the keys.
+            fut = future.select(*keys, "step", *[F.col(r).alias(f"_future_{r}") for r in self.regressors])
             if "_series" in group_keys:
                 fut = fut.withColumn("_series", F.lit(0))
             names = [f.name for f in schema.fields]

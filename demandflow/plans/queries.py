@@ -209,16 +209,19 @@ def series_policies(spark: SparkSession, data_dir: str) -> DataFrame:
     return policies.series_policies(Inputs(spark, data_dir).stats)
 
 
-def stock_alert_table(inp: Inputs) -> DataFrame:
+def stock_alert_table(inp: Inputs, stores: list[int] | None = None, top_n: int = TOP_STORES) -> DataFrame:
     """Top stores by sales, policies from recent demand, classified against the latest counts.
 
     One pass over the curated rows gives every store's all-time total and
     recent statistics; the top stores are then a per-partition top-n over
-    one row per store.
+    one row per store. An explicit ``stores`` list replaces the top-n choice
+    and is pushed down to the scan.
     """
     daily = inp.sales.select("store", "ds", "sales")
+    if stores is not None:
+        daily = daily.filter(F.col("store").isin([int(s) for s in stores]))
     stats = series.demand_stats(daily, value="sales", with_total=True)
-    top = stats.orderBy(F.col("total_sales").desc(), F.col("store").asc()).limit(TOP_STORES)
+    top = stats if stores is not None else stats.orderBy(F.col("total_sales").desc(), F.col("store").asc()).limit(top_n)
     pol = policies.series_policies(top)
     alerts = policies.classify(pol, feeds.latest_positions(inp.positions))
     return alerts.select("store", *policies.ALERT_COLUMNS)

@@ -76,3 +76,16 @@ def test_leaderboard_orders_by_wape_then_name(spark):
     m = spark.createDataFrame(rows, "store long, model string, wape double, n long")
     got = [r.model for r in backtest.leaderboard(m, complete_n=3).orderBy("rank").collect()]
     assert got == ["d", "a", "b", "c"]
+
+
+def test_forecast_by_name_and_regressor_rules(spark):
+    from demandflow.errors import SchemaError
+    from demandflow.models.forecast import forecast
+    p = panel_df(spark, series_rows(1, "2024-01-01", list(range(7)) * 3))
+    assert [r.yhat for r in forecast(p, "seasonal_naive", 7).orderBy("step").collect()] == list(range(7))
+    with pytest.raises(ValueError):
+        forecast(p, "prophet", 7, regressors=["promo"])
+    with pytest.raises(SchemaError):
+        forecast(p.drop("y"), "seasonal_naive", 7)
+    out = forecast(p, "prophet", 7, regressors=["promo"], replay_regressors=True)
+    assert out.count() == 7
