@@ -462,3 +462,95 @@ SELECT store, ds, hour, n_reports, running_sales, running_customers FROM (
     WINDOW w AS (PARTITION BY Store, ds, date_trunc('hour', sent_at AT TIME ZONE 'UTC'))
 ) WHERE rn = 1
 """
+
+
+def _poly_sql(coeffs: list[float], x: str) -> str:
+    acc = repr(coeffs[-1])
+    for c in reversed(coeffs[:-1]):
+        acc = f"({acc} * {x} + {c!r})"
+    return acc
+
+
+def normal_quantile_sql(p: str) -> str:
+    """The inverse standard normal CDF (AS 241) as a SQL expression of ``p``."""
+    from demandflow.functions import normal as N
+
+    q = f"(({p}) - 0.5)"
+    r1 = f"(0.180625 - {q} * {q})"
+    central = f"({q} * {_poly_sql(N._A, r1)} / {_poly_sql(N._B, r1)})"
+    r2 = f"sqrt(-ln(least({p}, 1 - ({p}))))"
+    near = f"({_poly_sql(N._C, f'({r2} - 1.6)')} / {_poly_sql(N._D, f'({r2} - 1.6)')})"
+    far = f"({_poly_sql(N._E, f'({r2} - 5.0)')} / {_poly_sql(N._F, f'({r2} - 5.0)')})"
+    tail = f"(CASE WHEN {r2} <= 5.0 THEN {near} ELSE {far} END)"
+    return (f"(CASE WHEN NOT (({p}) > 0 AND ({p}) < 1) THEN NULL WHEN abs({q}) <= 0.425 THEN {central} "
+            f"WHEN {q} < 0 THEN -{tail} ELSE {tail} END)")
+
+
+_TERMS = f"""terms AS (
+    SELECT s.store, s.avg_daily_demand, s.demand_std,
+           coalesce(t.lead_time_days, 7.0) AS lead_time_days, coalesce(t.lead_time_std, 0.0) AS lead_time_std,
+           coalesce(t.service_level, 0.95) AS service_level, coalesce(t.ordering_cost, 50.0) AS ordering_cost,
+           coalesce(t.holding_cost, 1.0) AS holding_cost, coalesce(t.valid, TRUE) AS valid
+    FROM stats s LEFT JOIN ({CURRENT_TERMS}) t ON t.store = s.store
+    WHERE s.avg_daily_demand > 0
+),
+terms_policies AS (
+    SELECT store, avg_daily_demand, demand_std, lead_time_days, lead_time_std, service_level,
+           {normal_quantile_sql('service_level')} * sqrt(lead_time_days * demand_std * demand_std
+               + avg_daily_demand * avg_daily_demand * lead_time_std * lead_time_std) AS safety_stock,
+           sqrt(2 * 365 * avg_daily_demand * ordering_cost / holding_cost) AS order_quantity
+    FROM terms WHERE valid
+),
+terms_full AS (
+    SELECT *, avg_daily_demand * lead_time_days + safety_stock AS reorder_point,
+           avg_daily_demand * lead_time_days + safety_stock + 2 * order_quantity AS overstock_threshold
+    FROM terms_policies
+)"""
+
+TERMS_POLICIES = _with(_TERMS) + """
+SELECT store, avg_daily_demand, demand_std, lead_time_days, lead_time_std, service_level,
+       safety_stock, reorder_point, order_quantity, overstock_threshold
+FROM terms_full
+"""
+
+TERMS_ALERTS = _with(_TERMS) + """
+SELECT p.store, p.reorder_point, p.overstock_threshold, pos.on_hand,
+       CASE WHEN pos.on_hand >= 0 THEN pos.on_hand / p.avg_daily_demand END AS days_of_cover,
+       CASE WHEN pos.on_hand IS NULL OR pos.on_hand < 0 THEN NULL WHEN pos.on_hand = 0 THEN 'stockout'
+            WHEN pos.on_hand <= p.reorder_point THEN 'at_risk'
+            WHEN pos.on_hand > p.overstock_threshold THEN 'overstock' ELSE 'healthy' END AS status
+FROM terms_full p LEFT JOIN positions pos ON pos.store = p.store
+"""
+
+_SCENARIO_ROWS = f"""scen AS (
+    SELECT name AS scenario, demand_multiplier AS m, greatest(1.0, 7.0 + lead_time_delta_days) AS lead,
+           coalesce(service_level, 0.95) AS sl, {normal_quantile_sql('coalesce(service_level, 0.95)')} AS z
+    FROM scenarios WHERE demand_multiplier > 0
+),
+scen_policy AS (
+    SELECT s.store, c.scenario, s.avg_daily_demand * c.m AS avg_daily_demand, s.demand_std * c.m AS demand_std,
+           c.lead AS lead_time_days, c.sl AS service_level,
+           c.z * s.demand_std * c.m * sqrt(c.lead) AS safety_stock,
+           s.avg_daily_demand * c.m * c.lead + c.z * s.demand_std * c.m * sqrt(c.lead) AS reorder_point,
+           sqrt(2 * 365 * s.avg_daily_demand * c.m * 50.0 / 1.0) AS order_quantity,
+           c.z * s.demand_std * sqrt(7.0) AS base_ss,
+           s.avg_daily_demand * 7.0 + c.z * s.demand_std * sqrt(7.0) AS base_rop
+    FROM stats s, scen c WHERE s.avg_daily_demand > 0
+)"""
+
+SCENARIO_POLICIES = _with(_SCENARIO_ROWS) + """
+SELECT store, scenario, avg_daily_demand, demand_std, lead_time_days, service_level, safety_stock,
+       reorder_point, order_quantity, reorder_point + 2 * order_quantity AS overstock_threshold
+FROM scen_policy
+"""
+
+SCENARIO_DELTAS = _with(seasonal_naive_steps("panel", ["store"]), _SCENARIO_ROWS) + """
+SELECT p.store, p.scenario, p.safety_stock, p.reorder_point, d.projected_demand,
+       100 * (p.safety_stock - p.base_ss) / nullif(p.base_ss, 0) AS safety_stock_pct,
+       100 * (p.reorder_point - p.base_rop) / nullif(p.base_rop, 0) AS reorder_point_pct,
+       100 * (d.projected_demand - d.base_demand) / nullif(d.base_demand, 0) AS projected_demand_pct
+FROM scen_policy p
+LEFT JOIN (SELECT f.store, c.scenario, sum(f.yhat * c.m) AS projected_demand, sum(f.yhat) AS base_demand
+           FROM nv_forecast f, scen c GROUP BY f.store, c.scenario) d
+  ON d.store = p.store AND d.scenario = p.scenario
+"""
