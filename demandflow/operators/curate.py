@@ -47,11 +47,14 @@ def valid_reports(reports: DataFrame) -> DataFrame:
 
 
 def quarantine_reports(reports: DataFrame) -> DataFrame:
-    """One row per rejected report id with the reason it was rejected."""
+    """One row per rejected report id with the reason it was rejected.
+
+    Copies share every column and so the reason; rejected rows are picked
+    first and only those are de-duplicated, so valid reports never shuffle.
+    """
+    rejected = reports.withColumn("reason", reject_reason(reports)).filter(F.col("reason").isNotNull())
     return (
-        distinct_reports(reports)
-        .withColumn("reason", reject_reason(reports))
-        .filter(F.col("reason").isNotNull())
+        distinct_reports(rejected)
         .select(
             "report_id",
             F.col("Store").alias("store"),
