@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +16,6 @@ from pyspark.sql import functions as F
 from demandflow.models.additive import AdditiveModel
 from demandflow.models.gbm import BoostedTrees
 from demandflow.models.grouped import future_dates
-from demandflow.models.naive import SeasonalNaive
 from demandflow.models.registry import available_models, build_model, register_series_function
 from demandflow.models.sarima import SeasonalArima
 from demandflow.operators import backtest, horizon, scenarios
@@ -152,16 +150,3 @@ def what_if_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "store", "scenario", "avg_daily_demand", "demand_std", "lead_time_days", "service_level",
         "order_quantity", "overstock_threshold")
     return deltas.join(policy, ["store", "scenario"])
-
-
-def naive_model(season: int = 7) -> SeasonalNaive:
-    return SeasonalNaive(season=season)
-
-
-def hold_out_wape(panel: DataFrame, model, keys: Sequence[str] = ("store",), horizon_days: int = HORIZON) -> float | None:
-    """Pooled WAPE of a model on each series' last ``horizon_days`` days held out."""
-    preds = backtest.backtest_predictions(panel, model, 1, horizon_days, keys)
-    row = preds.agg((F.lit(100.0) * F.sum(F.abs(F.col("yhat") - F.col("y"))) / F.sum(F.abs("y"))).alias("w")).first()
-    return None if row is None or row["w"] is None or np.isnan(row["w"]) else float(row["w"])
-
-

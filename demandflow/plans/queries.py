@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandflow.models.naive import SeasonalNaive
-from demandflow.operators import backtest, curate, features, feeds, horizon, policies, reports, scenarios, series
+from demandflow.operators import backtest, features, feeds, horizon, policies, reports, scenarios, series
 from demandflow.plans.inputs import Inputs
 from demandflow.session import work_dir
 from demandflow.sources import curated_table

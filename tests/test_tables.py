@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from builders import master_df, report, reports_df, ts
 from demandflow.errors import InvalidArgumentError, MissingInputError, SchemaError
