@@ -11,7 +11,6 @@ from collections.abc import Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from demandflow.models.additive import AdditiveModel
 from demandflow.models.gbm import BoostedTrees
