@@ -57,7 +57,7 @@ def _hannan_rissanen(w: np.ndarray, s: int) -> np.ndarray:
     return np.clip(beta, -0.98, 0.98)
 
 
-def _refine(w: np.ndarray, params: np.ndarray, s: int, iterations: int = 8) -> np.ndarray:
+def _refine(w: np.ndarray, params: np.ndarray, s: int, iterations: int = 4) -> np.ndarray:
     best = params.copy()
     best_sse = float(np.sum(_residuals(w, best, s) ** 2))
     for _ in range(iterations):
