@@ -27,6 +27,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "deman
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.driver.memory", "8g")
     )
     spark = builder.getOrCreate()

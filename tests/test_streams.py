@@ -77,3 +77,25 @@ def test_alert_stream_keeps_latest_count(spark, tmp_path):
     want = policies.classify(pol, feeds.latest_positions(first.unionByName(late_old)))
     assert got == {r.store: (r.on_hand, r.status) for r in want.collect()}
     assert got[1] == (120.0, "healthy") and got[2] == (500.0, "overstock") and 3 not in got
+
+
+def test_replayed_batch_changes_nothing(spark, tmp_path, feed_parts):
+    """A batch applied to the table but not yet committed in the checkpoint is replayed on restart."""
+    import os
+
+    a, b = feed_parts
+    stores = master_df(spark, [(1, "a", "a", 1.0)])
+    landing, table, ckpt = str(tmp_path / "landing"), str(tmp_path / "table"), str(tmp_path / "ckpt")
+    _land(a, f"{landing}/f0")
+    _land(b, f"{landing}/f1")
+    _run(curate_stream.start_curation_stream(spark, f"{landing}/*", stores, table, ckpt, max_files_per_trigger=1))
+    before = _sorted(curated_table.read_curated(spark, table), CURATED_COLUMNS)
+    commits = os.path.join(ckpt, "commits")
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    # The test's own checkpoint: forget the last commit (and its checksum file).
+    for name in (str(last), f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+    _run(curate_stream.start_curation_stream(spark, f"{landing}/*", stores, table, ckpt, max_files_per_trigger=1))
+    assert os.path.exists(os.path.join(commits, str(last)))
+    assert _sorted(curated_table.read_curated(spark, table), CURATED_COLUMNS) == before
