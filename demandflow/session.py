@@ -72,18 +72,20 @@ _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by Python workers, once per application.
+    """Make this package importable by Python workers, once per application, in local mode.
 
     Jobs that run Python on executors (grouped per-series fits) call this
-    before they run. The package is zipped on the driver and handed to
-    ``addPyFile``, which distributes it with the application.
+    before they run. In local mode the package is zipped and handed to
+    ``addPyFile``. On a cluster the deployment ships it
+    (``spark-submit --py-files demandflow.zip`` or an installed wheel), so
+    nothing is written to a machine-local folder there.
     """
     import os
     import zipfile
 
     sc = spark.sparkContext
     app = sc.applicationId
-    if app in _SHIPPED:
+    if app in _SHIPPED or not sc.master.startswith("local"):
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     root = os.path.dirname(pkg_dir)
