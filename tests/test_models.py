@@ -148,3 +148,14 @@ def test_regressors_raise_forecasts_on_promo_days(spark):
     pdf["dow"] = pd.to_datetime(pdf["ds"]).dt.weekday
     lift = pdf.groupby(["dow", "promo"])["yhat"].mean().unstack()
     assert (lift[1.0] > lift[0.0]).mean() > 0.5
+
+
+def test_compare_ranks_every_model_per_series(seasonal_panel):
+    from demandflow.plans.forecasting import compare
+    board = compare(seasonal_panel, ["store"], models=["seasonal_naive", "prophet"], folds=2, horizon_days=14).collect()
+    by_store = {}
+    for r in board:
+        by_store.setdefault(r.store, []).append((r.rank, r.model, r.n))
+    assert sorted(by_store) == [1, 2, 3]
+    for rows in by_store.values():
+        assert sorted(x[0] for x in rows) == [1, 2] and all(x[2] == 28 for x in rows)

@@ -36,3 +36,19 @@ def test_boosted_trees_no_worse_than_naive(panel, naive_wape):
 @pytest.mark.parametrize("make", [SeasonalArima, AdditiveModel], ids=["sarima", "prophet"])
 def test_within_ten_percent_of_naive(panel, naive_wape, make):
     assert _wape(panel, make()) <= 1.1 * naive_wape
+
+
+def test_planned_promotions_raise_forecasts(spark, data_root):
+    from demandflow.operators import horizon
+    from demandflow.plans import forecasting
+
+    path = os.path.join(data_root, "sf0.01")
+    fc = forecasting.forecast_with_regressors(spark, path)
+    inp = Inputs(spark, path)
+    plan = horizon.future_regressors(horizon.future_calendar(inp.panel, 42), inp.calendar).select("store", "step", "promo")
+    rows = fc.join(plan, ["store", "step"]).withColumn("dow", F.weekday("ds"))
+    means = rows.groupBy("dow").pivot("promo", [0.0, 1.0]).agg(F.avg("yhat")).collect()
+    paired = [(r["0.0"], r["1.0"]) for r in means if r["0.0"] is not None and r["1.0"] is not None]
+    assert paired and sum(p > q for q, p in paired) > len(paired) / 2
+    bad = fc.filter((F.col("yhat") < 0) | (F.col("yhat_lower") > F.col("yhat")) | (F.col("yhat") > F.col("yhat_upper"))).count()
+    assert bad == 0
