@@ -168,3 +168,18 @@ def leaderboard(metrics: DataFrame, keys: Sequence[str] = ("store",), complete_n
     return metrics.withColumn("rank", F.row_number().over(w).cast("int")).withColumn(
         "wape_2dp", round_half_even(F.col("wape"), 2)
     )
+
+
+def interval_coverage(predictions: DataFrame, keys: Sequence[str] = ("store",)) -> DataFrame:
+    """Share of held-out actuals inside the forecast band, with the mean band width, per series and model.
+
+    A calibrated 95% band covers about 95% of the test points; much less
+    means the band understates forecast error.
+    """
+    keys = list(keys)
+    inside = (F.col("y") >= F.col("yhat_lower")) & (F.col("y") <= F.col("yhat_upper"))
+    return predictions.groupBy(*keys, "model").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg(inside.cast("double")).alias("coverage"),
+        F.avg(F.col("yhat_upper") - F.col("yhat_lower")).alias("mean_width"),
+    )

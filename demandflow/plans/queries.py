@@ -198,6 +198,11 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.select("store", "model", "rank", "wape", "wape_2dp", "mae", "rmse", "mape", "smape", "bias", "bias_pct", "n")
 
 
+def backtest_interval_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the seasonal-naive band holds the actual demand of each store's test days."""
+    return backtest.interval_coverage(_naive_predictions(Inputs(spark, data_dir)))
+
+
 def accuracy_by_store_type(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
     return reports.accuracy_by_store_type(_naive_predictions(inp), inp.master)

@@ -554,3 +554,10 @@ LEFT JOIN (SELECT f.store, c.scenario, sum(f.yhat * c.m) AS projected_demand, su
            FROM nv_forecast f, scen c GROUP BY f.store, c.scenario) d
   ON d.store = p.store AND d.scenario = p.scenario
 """
+
+BAND_COVERAGE = _with(backtest_steps("panel", ["store"])) + """
+SELECT store, 'seasonal_naive' AS model, count(*) AS n,
+       avg(CASE WHEN y >= yhat_lower AND y <= yhat_upper THEN 1.0 ELSE 0.0 END) AS coverage,
+       avg(yhat_upper - yhat_lower) AS mean_width
+FROM bt_pred GROUP BY store
+"""
