@@ -24,18 +24,24 @@ Z95 = 1.959963984540054
 
 
 def _residuals(w: np.ndarray, params: np.ndarray, s: int) -> np.ndarray:
-    phi, sphi, theta, stheta = params
+    """Conditional residuals from ``t = s + 1`` on, earlier shocks taken as 0.
+
+    The autoregressive part does not depend on the shocks and is computed
+    for all ``t`` at once; only the moving-average recursion loops.
+    """
+    phi, sphi, theta, stheta = (float(v) for v in params)
     n = len(w)
-    e = np.zeros(n)
     start = s + 1
-    wl = w.tolist()
-    el = [0.0] * n
-    for t in range(start, n):
-        ar = phi * wl[t - 1] + sphi * wl[t - s] - phi * sphi * wl[t - s - 1]
-        ma = theta * el[t - 1] + stheta * el[t - s] + theta * stheta * el[t - s - 1]
-        el[t] = wl[t] - ar - ma
-    e[:] = el
-    return e[start:]
+    if n <= start:
+        return np.zeros(0)
+    t = np.arange(start, n)
+    z = (w[t] - phi * w[t - 1] - sphi * w[t - s] + phi * sphi * w[t - s - 1]).tolist()
+    ts = theta * stheta
+    e = [0.0] * n
+    for i, zt in enumerate(z):
+        k = start + i
+        e[k] = zt - theta * e[k - 1] - stheta * e[k - s] - ts * e[k - s - 1]
+    return np.asarray(e[start:])
 
 
 def _lagged(x: np.ndarray, lags: list[int], start: int) -> np.ndarray:
