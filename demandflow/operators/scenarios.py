@@ -113,23 +113,25 @@ def scenario_deltas(stats: DataFrame, base_forecast: DataFrame, params: list[dic
 
     The base is the same series with multiplier 1 and no lead-time change,
     at the scenario's own service level. A zero base gives NULL. Scenario and
-    base values come from the same expanded rows, and both demand totals from
-    one aggregate of the expanded forecast, so a single join pairs them.
+    base values come from the same expanded row of each series, and both
+    demand totals from one aggregate of the expanded forecast, so a single
+    join pairs them.
     """
     keys = list(keys)
-    pol = scenario_policy(stats, params, keys, base_lead_time)
-    base_z = F.col("z")
-    base_rows = expand(stats.filter(F.col("avg_daily_demand") > 0).select(*keys, "avg_daily_demand", "demand_std"), params)
-    base_ss = base_z * F.col("demand_std") * F.sqrt(F.lit(float(base_lead_time)))
-    base = base_rows.select(
-        *keys, "scenario", base_ss.alias("base_ss"),
+    rows = expand(stats.filter(F.col("avg_daily_demand") > 0).select(*keys, "avg_daily_demand", "demand_std"), params)
+    lead = F.greatest(F.lit(1.0), F.lit(float(base_lead_time)) + F.col("lead_delta"))
+    mu_s = F.col("avg_daily_demand") * F.col("multiplier")
+    sd_s = F.col("demand_std") * F.col("multiplier")
+    ss = F.col("z") * sd_s * F.sqrt(lead)
+    base_ss = F.col("z") * F.col("demand_std") * F.sqrt(F.lit(float(base_lead_time)))
+    policy_side = rows.select(
+        *keys, "scenario", ss.alias("safety_stock"), (mu_s * lead + ss).alias("reorder_point"), base_ss.alias("base_ss"),
         (F.col("avg_daily_demand") * F.lit(float(base_lead_time)) + base_ss).alias("base_rop"),
     )
     fc = expand(base_forecast.select(*keys, "yhat"), params)
     demand = fc.groupBy(*keys, "scenario").agg(
         F.sum(F.col("yhat") * F.col("multiplier")).alias("projected_demand"), F.sum("yhat").alias("base_demand")
     )
-    policy_side = pol.select(*keys, "scenario", "safety_stock", "reorder_point").join(base, [*keys, "scenario"])
     out = policy_side.join(demand, [*keys, "scenario"], "left")
 
     def pct(v: str, b: str):
