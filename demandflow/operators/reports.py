@@ -158,13 +158,14 @@ def stockout_horizon(forecast: DataFrame, positions: DataFrame, keys: Sequence[s
     )
 
 
-def network_kpis(total: DataFrame, curated: DataFrame, alerts: DataFrame) -> DataFrame:
-    """One row of headline figures, combined from one-row aggregates by a union rather than a join."""
-    a = total.agg(
-        F.sum("y").alias("total_demand"),
-        F.coalesce(F.avg(F.when(F.col("y") > 0, F.col("y"))), F.lit(0.0)).alias("avg_daily_demand"),
-    )
-    b = curated.agg(F.count_distinct("store").alias("n_stores"))
+def network_kpis(total: DataFrame, store_totals: DataFrame, alerts: DataFrame) -> DataFrame:
+    """One row of headline figures, combined from one-row aggregates by a union rather than a join.
+
+    ``store_totals`` has one row per store with its all-time ``total_sales``,
+    so it gives both the store count and the network's total demand.
+    """
+    a = total.agg(F.coalesce(F.avg(F.when(F.col("y") > 0, F.col("y"))), F.lit(0.0)).alias("avg_daily_demand"))
+    b = store_totals.agg(F.sum("total_sales").alias("total_demand"), F.count(F.lit(1)).alias("n_stores"))
     c = alerts.agg(
         F.count(F.when(F.col("status").isin("stockout", "at_risk"), 1)).alias("n_alerting"),
         F.max("reorder_point").alias("max_reorder_point"),

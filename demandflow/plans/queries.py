@@ -214,6 +214,22 @@ def series_policies(spark: SparkSession, data_dir: str) -> DataFrame:
     return policies.series_policies(Inputs(spark, data_dir).stats)
 
 
+def store_totals(inp: Inputs, stores: list[int] | None = None) -> DataFrame:
+    """One pass over the curated rows: every store's all-time total and recent statistics."""
+    daily = inp.sales.select("store", "ds", "sales")
+    if stores is not None:
+        daily = daily.filter(F.col("store").isin([int(s) for s in stores]))
+    return series.demand_stats(daily, value="sales", with_total=True)
+
+
+def alerts_from_totals(inp: Inputs, totals: DataFrame, top_n: int | None = TOP_STORES) -> DataFrame:
+    """Policies of the top stores (all given stores when ``top_n`` is None), classified against the latest counts."""
+    top = totals if top_n is None else totals.orderBy(F.col("total_sales").desc(), F.col("store").asc()).limit(top_n)
+    pol = policies.series_policies(top)
+    alerts = policies.classify(pol, feeds.latest_positions(inp.positions))
+    return alerts.select("store", *policies.ALERT_COLUMNS)
+
+
 def stock_alert_table(inp: Inputs, stores: list[int] | None = None, top_n: int = TOP_STORES) -> DataFrame:
     """Top stores by sales, policies from recent demand, classified against the latest counts.
 
@@ -222,14 +238,8 @@ def stock_alert_table(inp: Inputs, stores: list[int] | None = None, top_n: int =
     one row per store. An explicit ``stores`` list replaces the top-n choice
     and is pushed down to the scan.
     """
-    daily = inp.sales.select("store", "ds", "sales")
-    if stores is not None:
-        daily = daily.filter(F.col("store").isin([int(s) for s in stores]))
-    stats = series.demand_stats(daily, value="sales", with_total=True)
-    top = stats if stores is not None else stats.orderBy(F.col("total_sales").desc(), F.col("store").asc()).limit(top_n)
-    pol = policies.series_policies(top)
-    alerts = policies.classify(pol, feeds.latest_positions(inp.positions))
-    return alerts.select("store", *policies.ALERT_COLUMNS)
+    totals = store_totals(inp, stores)
+    return alerts_from_totals(inp, totals, None if stores is not None else top_n)
 
 
 def stock_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -258,8 +268,10 @@ def alerts_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def network_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline figures; store count and total demand come from the same per-store pass as the alerts."""
     inp = Inputs(spark, data_dir)
-    return reports.network_kpis(inp.total, inp.sales, stock_alert_table(inp))
+    totals = store_totals(inp)
+    return reports.network_kpis(inp.total, totals, alerts_from_totals(inp, totals))
 
 
 def policy_sensitivity_grid(spark: SparkSession, data_dir: str) -> DataFrame:
