@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandflow.llm import exact_copies, mixing
-from demandflow.llm.tables import read_table
+from demandflow.llm import decontaminate, exact_copies, language, licences, mixing, quality, url_filter
+from demandflow.llm.tables import held_back, read_table
 
 
 def find_exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,3 +17,29 @@ def find_exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the words the training mix takes from it, and when."""
     return mixing.mix_sources(read_table(spark, data_dir, "documents"))
+
+
+def predict_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its predicted language; a fifth of the labels is held out."""
+    return language.identify_language(read_table(spark, data_dir, "documents"), held_back(F.col("doc_id"), 5, 0))
+
+
+def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its quality score; a quarter of the labels is held out."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    return quality.score_quality(docs, labels, held_back(F.col("doc_id"), 4, 2))
+
+
+def judge_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page with the verdict on its URL."""
+    return url_filter.judge_urls(read_table(spark, data_dir, "pages"))
+
+
+def scan_documents_for_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the licence phrases it holds."""
+    return licences.scan_licences(read_table(spark, data_dir, "documents"))
+
+
+def find_leaked_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold test items, with the item and the alignment score."""
+    return decontaminate.leaked_items(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))

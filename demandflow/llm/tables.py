@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandflow.session import table_path, work_dir
@@ -27,3 +27,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def row_count(df: DataFrame) -> int:
     return df.agg(F.count(F.lit(1))).first()[0]
+
+
+def held_back(doc_id: Column, folds: int, fold: int) -> Column:
+    """Whether a document belongs to a fixed fold, by the CRC-32 of its id as text."""
+    return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % folds == fold, F.lit(False))
+
+
+def draw(doc_id: Column) -> Column:
+    """A number in [0, 1) that depends on the id alone, for samples that a retried task draws again."""
+    return F.pmod(F.xxhash64(F.lit(11), doc_id), F.lit(1 << 30)) / float(1 << 30)

@@ -20,6 +20,7 @@ _POWERS: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
 #: Text bytes worked on at once; a longer text is one piece of its own.
 PIECE_BYTES = 1 << 21
+PIECE_ROWS = 4096
 
 
 class Words(NamedTuple):
@@ -125,6 +126,7 @@ def pieces(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBat
     _, bounds = text_bytes(batch.column(column))
     at = 0
     while at < batch.num_rows:
-        to = max(at + 1, int(np.searchsorted(bounds, bounds[at] + PIECE_BYTES, side="right")) - 1)
+        to = int(np.searchsorted(bounds, bounds[at] + PIECE_BYTES, side="right")) - 1
+        to = min(max(to, at + 1), at + PIECE_ROWS, batch.num_rows)
         yield batch.slice(at, to - at)
         at = to
