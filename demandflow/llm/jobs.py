@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandflow.llm import decontaminate, exact_copies, language, licences, mixing, quality, url_filter
+from demandflow.llm import decontaminate, exact_copies, language, licences, mixing, near_copies, quality, url_filter
 from demandflow.llm.tables import held_back, read_table
 
 
@@ -43,3 +43,8 @@ def scan_documents_for_licences(spark: SparkSession, data_dir: str) -> DataFrame
 def find_leaked_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold test items, with the item and the alignment score."""
     return decontaminate.leaked_items(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def link_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its class of near copies and its number of links."""
+    return near_copies.near_copies(read_table(spark, data_dir, "documents"))

@@ -126,3 +126,12 @@ def mix_sources(
         )
         .orderBy(F.try_element_at("positions", F.lit(1)).asc_nulls_last(), "doc_id")
     )
+
+
+def mixed_documents(docs: DataFrame) -> DataFrame:
+    """The documents with ``taken`` and ``positions`` from ``mix_sources``, sorted by training position.
+
+    Rows with equal doc_id are one document here, so ids should be unique.
+    """
+    mixed = written(mix_sources(docs).select("doc_id", "taken", "positions").dropDuplicates(["doc_id"]), "mixed")
+    return docs.join(mixed, "doc_id").orderBy(F.try_element_at("positions", F.lit(1)).asc_nulls_last(), "doc_id")

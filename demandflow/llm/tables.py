@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,3 +41,18 @@ def held_back(doc_id: Column, folds: int, fold: int) -> Column:
 def draw(doc_id: Column) -> Column:
     """A number in [0, 1) that depends on the id alone, for samples that a retried task draws again."""
     return F.pmod(F.xxhash64(F.lit(11), doc_id), F.lit(1 << 30)) / float(1 << 30)
+
+
+def groups_of(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """The rows of each value of ``key``, from batches sorted by it; a group may span batches."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        values = batch.column(key).to_numpy(zero_copy_only=False)
+        edges = [0, *(np.flatnonzero(values[1:] != values[:-1]) + 1), batch.num_rows] if batch.num_rows else [0]
+        for a, b in zip(edges, edges[1:], strict=False):
+            if held and held[0].column(key)[0].as_py() != values[a]:
+                yield pa.Table.from_batches(held)
+                held = []
+            held.append(batch.slice(a, b - a))
+    if held:
+        yield pa.Table.from_batches(held)
