@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandflow.llm import decontaminate, exact_copies, language, licences, mixing, near_copies, quality, url_filter
+from demandflow.llm import decontaminate, exact_copies, language, licences, mixing, near_copies, passages, quality, url_filter
 from demandflow.llm.tables import held_back, read_table
 
 
@@ -48,3 +48,8 @@ def find_leaked_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its class of near copies and its number of links."""
     return near_copies.near_copies(read_table(spark, data_dir, "documents"))
+
+
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages of 35 words or more that occur elsewhere too."""
+    return passages.remove_passages(read_table(spark, data_dir, "documents"))

@@ -113,7 +113,7 @@ def scan_licences(docs: DataFrame, sentences: tuple[Template, ...] = SENTENCES,
         .filter(F.col("cover") >= F.when(F.col("exact"), 1.0).otherwise(COVER))
     )
     is_end = F.col("template") < 0
-    joined = lambda which: F.array_join(F.array_sort(F.collect_set(F.when(which, F.col("label")))), ",")
+    joined = lambda which: F.array_join(F.array_sort(F.collect_set(F.when(which, F.col("label")))), ",")
     return found.groupBy("row").agg(
         F.max("doc_id").alias("doc_id"),
         F.max(F.when(is_end, F.col("start"))).alias("n_words"),

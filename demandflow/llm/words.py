@@ -15,6 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 _BASE = 0x9E3779B97F4A7C15
+_RUN_BASE = 0xD6E8FEB86659FD93
 _MASK = (1 << 64) - 1
 _POWERS: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
@@ -109,16 +110,31 @@ def split_words(texts: pa.Array, alphabet: np.ndarray) -> Words:
     return Words(hashes, np.searchsorted(start, bounds), start, end, data)
 
 
+def runs(hashes: np.ndarray, k: int) -> np.ndarray:
+    """Hashes of all runs of k words, those across the end of a text included."""
+    if len(hashes) < k:
+        return np.zeros(0, np.uint64)
+    sums, inverse = _prefix(hashes, _RUN_BASE)
+    return mix((sums[k:] - sums[:-k]) * inverse[: len(hashes) - k + 1])
+
+
+def inside(first: np.ndarray, k: int) -> np.ndarray:
+    """Whether a run of k words that begins at each word ends in the same text."""
+    last = np.repeat(first[1:], np.diff(first))
+    return (np.arange(len(last)) + k <= last)[: max(0, len(last) - k + 1)]
+
+
 def windows(words: Words, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all runs of k words inside one text, and the index of each run's first word."""
-    n = len(words.hashes)
-    if n < k:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    sums, inverse = _prefix(words.hashes, 0xD6E8FEB86659FD93)
-    runs = mix((sums[k:] - sums[:-k]) * inverse[: n - k + 1])
-    last = np.repeat(words.first[1:], np.diff(words.first))[: n - k + 1]
-    at = np.flatnonzero(np.arange(n - k + 1) + k <= last)
-    return runs[at], at
+    at = np.flatnonzero(inside(words.first, k))
+    return runs(words.hashes, k)[at], at
+
+
+def without_each(hashes: np.ndarray) -> np.ndarray:
+    """The hash of one text's words with each word left out in turn, equal to that of the shorter text."""
+    sums, inverse = _prefix(hashes, _RUN_BASE)
+    after = (sums[-1] - sums[1:]) * np.uint64(pow(_RUN_BASE, -1, 1 << 64))
+    return mix(sums[:-1] + after)
 
 
 def pieces(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
