@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandflow.llm import decontaminate, exact_copies, language, licences, mixing, near_copies, passages, quality, url_filter
+from demandflow.llm import (
+    decontaminate, exact_copies, language, licences, line_copies, mixing, near_copies, passages, quality, url_filter,
+)
 from demandflow.llm.tables import held_back, read_table
 
 
@@ -53,3 +55,8 @@ def link_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the passages of 35 words or more that occur elsewhere too."""
     return passages.remove_passages(read_table(spark, data_dir, "documents"))
+
+
+def find_near_copied_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the lines that repeat an earlier line but for one word."""
+    return line_copies.near_copied_lines(read_table(spark, data_dir, "documents"))

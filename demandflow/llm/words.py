@@ -7,7 +7,7 @@ whatever k is. Hashes depend only on the words, never on process or batch.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -25,13 +25,14 @@ PIECE_ROWS = 4096
 
 
 class Words(NamedTuple):
-    """Words of several texts: ``first[i]:first[i + 1]`` are those of text ``i``."""
+    """Words of several texts: ``first[i]:first[i + 1]`` are those of text ``i``, ``bounds`` its bytes."""
 
     hashes: np.ndarray
     first: np.ndarray
     start: np.ndarray
     end: np.ndarray
     data: np.ndarray
+    bounds: np.ndarray
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -107,7 +108,7 @@ def split_words(texts: pa.Array, alphabet: np.ndarray) -> Words:
     start, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
     sums, inverse = _prefix(values, _BASE)
     hashes = mix((sums[end] - sums[start]) * inverse[start])
-    return Words(hashes, np.searchsorted(start, bounds), start, end, data)
+    return Words(hashes, np.searchsorted(start, bounds), start, end, data, bounds)
 
 
 def runs(hashes: np.ndarray, k: int) -> np.ndarray:
@@ -118,6 +119,12 @@ def runs(hashes: np.ndarray, k: int) -> np.ndarray:
     return mix((sums[k:] - sums[:-k]) * inverse[: len(hashes) - k + 1])
 
 
+def between(hashes: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function of word positions a and b that gives the hash of words a to b - 1, as ``runs`` does."""
+    sums, inverse = _prefix(hashes, _RUN_BASE)
+    return lambda a, b: mix((sums[b] - sums[a]) * inverse[a])
+
+
 def inside(first: np.ndarray, k: int) -> np.ndarray:
     """Whether a run of k words that begins at each word ends in the same text."""
     last = np.repeat(first[1:], np.diff(first))
