@@ -8,7 +8,6 @@ the last return the columns of the documents.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from demandflow.llm import decontaminate, exact_copies, mixing, near_copies, quality
 from demandflow.llm.tables import read_table, written
@@ -36,7 +35,7 @@ def drop_leaked_items(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents that the training mix takes, with words taken and training positions, in training order."""
-    return mixing.mixed_documents(docs).filter(F.col("taken") > 0)
+    return mixing.mixed_documents(docs)
 
 
 STAGES = [

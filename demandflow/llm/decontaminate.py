@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from demandflow.llm.exact_copies import without_ids
 from demandflow.llm.tables import written
 from demandflow.llm.words import LETTERS, pieces, split_words, windows
 from demandflow.session import ship_package
@@ -188,4 +189,4 @@ def _finder(items: _Items) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents, in their own columns, that hold no test item; those without an id stay."""
     leaked = written(leaked_items(docs, benchmark).select("doc_id").distinct(), "leaked")
-    return docs.join(leaked, "doc_id", "left_anti").select(*docs.columns)
+    return without_ids(docs, leaked)

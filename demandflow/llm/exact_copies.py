@@ -35,8 +35,10 @@ def _bits(key: Column) -> Column:
     return F.array(F.shiftrightunsigned(key, 52).bitwiseAND(63), F.shiftrightunsigned(key, 58).bitwiseAND(63)).cast("array<int>")
 
 
-def repeat_filter(keys: DataFrame, bits_per_row: int = BITS_PER_ROW, max_words: int = MAX_WORDS) -> tuple[DataFrame, int]:
-    """First pass: the filter words (word, filter) with the bits that several keys set, and the number of words.
+def repeat_filter(
+    keys: DataFrame, bits_per_row: int = BITS_PER_ROW, max_words: int = MAX_WORDS, times: int = 2
+) -> tuple[DataFrame, int]:
+    """First pass: the filter words (word, filter) with the bits that ``times`` keys set, and the number of words.
 
     ``keys`` has one 64-bit ``key`` a row and is read twice, so it should be a written table.
     """
@@ -44,7 +46,7 @@ def repeat_filter(keys: DataFrame, bits_per_row: int = BITS_PER_ROW, max_words:
     bits = (
         keys.select(F.col("key").bitwiseAND(n_words - 1).alias("word"), F.explode(F.array_distinct(_bits(F.col("key")))).alias("bit"))
         .groupBy("word", "bit").agg(F.count(F.lit(1)).alias("n"))
-        .filter("n > 1")
+        .filter(F.col("n") >= times)
         .groupBy("word").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("filter"))
     )
     return written(bits, "repeat-filter"), n_words
@@ -60,6 +62,22 @@ def mark_repeated(rows: DataFrame, bits: DataFrame, n_words: int) -> DataFrame:
     )
 
 
+def split_by_key(rows: DataFrame, column: str, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows whose ``column`` may be among ``keys`` (of the same column, written), and those for which it cannot.
+
+    Few rows of the first part are there in vain, so only it needs a join.
+    """
+    held, n_words = repeat_filter(keys.select(F.xxhash64(column).alias("key")), times=1)
+    marked = mark_repeated(rows.withColumn("key", F.xxhash64(column)), held, n_words)
+    return tuple(marked.filter(F.col("repeated") == there).select(*rows.columns) for there in (True, False))
+
+
+def without_ids(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The documents whose doc_id is not in ``dropped`` (a written table); those without an id stay."""
+    some, rest = split_by_key(docs, "doc_id", dropped)
+    return rest.unionByName(some.join(dropped, "doc_id", "left_anti").select(*docs.columns))
+
+
 def _best() -> Column:
     """Smallest for the row that stays: longest text, smallest doc_id (null last), first row."""
     return F.min(F.struct(

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from demandflow.llm.exact_copies import split_by_key
 from demandflow.llm.tables import written
 
 WEIGHTS = (5.0, 2.0, 1.0)
@@ -129,9 +130,11 @@ def mix_sources(
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The documents with ``taken`` and ``positions`` from ``mix_sources``, sorted by training position.
+    """The documents that the mix takes, with ``taken`` and ``positions`` from ``mix_sources``, in training order.
 
-    Rows with equal doc_id are one document here, so ids should be unique.
+    Rows with equal doc_id are one document here, so ids should be unique; rows without an id are left out.
     """
-    mixed = written(mix_sources(docs).select("doc_id", "taken", "positions").dropDuplicates(["doc_id"]), "mixed")
-    return docs.join(mixed, "doc_id").orderBy(F.try_element_at("positions", F.lit(1)).asc_nulls_last(), "doc_id")
+    chosen = mix_sources(docs).filter("taken > 0").select("doc_id", "taken", "positions").dropDuplicates(["doc_id"])
+    chosen = written(chosen, "mixed")
+    some, _ = split_by_key(docs, "doc_id", chosen)
+    return some.join(chosen, "doc_id").orderBy(F.element_at("positions", 1), "doc_id")

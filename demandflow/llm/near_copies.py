@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandflow.llm.components import components
+from demandflow.llm.exact_copies import split_by_key, without_ids
 from demandflow.llm.tables import groups_of, written
 from demandflow.llm.words import VERBATIM, mix, pieces, split_words, windows
 from demandflow.session import ship_package
@@ -180,8 +181,11 @@ def near_copies(docs: DataFrame, similarity: float = SIMILARITY, block: int = BL
         .select("text_row", "weight", "band", "bucket", mine.alias("side"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
         .select("text_row", "weight", "band", "side", F.xxhash64("bucket", F.least("side", "other"), F.greatest("side", "other")).alias("cell"))
     )
+    cells = written(cells, "band-cells")
+    # Most texts meet no other; their sets stay where they are.
+    sets, _ = split_by_key(worded.select(F.col("id").alias("text_row"), "bands", "runs"), "text_row", cells.select("text_row"))
     found = written(
-        written(cells, "band-cells").join(worded.select(F.col("id").alias("text_row"), "bands", "runs"), "text_row")
+        cells.join(sets, "text_row")
         .repartition("cell").sortWithinPartitions("cell")
         .mapInArrow(_comparer(similarity), "text_row long, links long, root long"),
         "links",
@@ -205,4 +209,4 @@ def drop_near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFra
     Rows with equal doc_id are one document; those without one stay.
     """
     dropped = written(near_copies(docs, similarity).filter("doc_id <> class_id").select("doc_id").distinct(), "near-copies")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    return without_ids(docs, dropped)
