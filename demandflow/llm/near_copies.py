@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from demandflow.llm.components import components
 from demandflow.llm.exact_copies import split_by_key, without_ids
-from demandflow.llm.tables import groups_of, written
+from demandflow.llm.tables import groups_of, scratch, written
 from demandflow.llm.words import VERBATIM, mix, pieces, split_words, windows
 from demandflow.session import ship_package
 
@@ -208,5 +208,7 @@ def drop_near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFra
 
     Rows with equal doc_id are one document; those without one stay.
     """
-    dropped = written(near_copies(docs, similarity).filter("doc_id <> class_id").select("doc_id").distinct(), "near-copies")
+    with scratch(docs.sparkSession):
+        dropped = near_copies(docs, similarity).filter("doc_id <> class_id").select("doc_id").distinct()
+        dropped = written(dropped, "near-copies", keep=True)
     return without_ids(docs, dropped)

@@ -20,8 +20,8 @@ _MASK = (1 << 64) - 1
 _POWERS: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
 #: Text bytes worked on at once; a longer text is one piece of its own.
-PIECE_BYTES = 1 << 21
-PIECE_ROWS = 4096
+PIECE_BYTES = 1 << 20
+PIECE_ROWS = 2048
 
 
 class Words(NamedTuple):
