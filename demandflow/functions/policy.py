@@ -2,7 +2,8 @@
 
 ``mu`` and ``sd`` are the daily demand mean and standard deviation, ``L`` and
 ``sL`` the lead-time mean and standard deviation in days. Every argument may
-be a column or a number; a number outside its range raises at once.
+be a column or a number. A number outside its range raises at once; a column's
+value outside it gives NULL for that row.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ STOCK_STATUSES = ["stockout", "at_risk", "healthy", "overstock"]
 
 def _col(x: float | Column, name: str, *, positive: bool = False, non_negative: bool = False) -> Column:
     if isinstance(x, Column):
-        return x
+        return F.when(x > 0, x) if positive else F.when(x >= 0, x) if non_negative else x
     v = float(x)
     if positive and not v > 0:
         raise InvalidArgumentError(f"{name} must be > 0, got {x}")
@@ -56,8 +57,8 @@ def overstock_threshold(rop: Column, eoq: Column) -> Column:
 
 
 def days_of_cover(on_hand: Column, mu: Column) -> Column:
-    """Days the stock lasts at mean demand; infinite when demand is not positive."""
-    return F.when(mu <= 0, F.lit(float("inf"))).otherwise(on_hand / mu)
+    """Days the stock lasts at mean demand; infinite when demand is not positive, NULL for a negative count."""
+    return F.when(mu <= 0, F.lit(float("inf"))).when(on_hand >= 0, on_hand / mu)
 
 
 def stock_status(on_hand: Column, rop: Column, threshold: Column) -> Column:

@@ -1,10 +1,10 @@
 """What-if scenarios: scaled forecasts, recomputed policies and deltas against the base.
 
 A scenario scales demand (mean, std and forecast) by a multiplier > 0, shifts
-the lead time (floored at 1 day) and may override the service level. The
-scenario table is a small parameter table: it is read with a checked size
-bound and expanded on each series row as a literal array, so every series
-meets every scenario without a join.
+the lead time (floored at 1 day) and may override the service level. Every
+series meets every scenario, so the scenarios are joined as a table without a
+key; Spark sends the smaller side to the other while it is small. Series are
+reduced to one row before they meet the scenarios wherever the result allows it.
 """
 
 from __future__ import annotations
@@ -14,13 +14,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandflow.errors import InvalidArgumentError
-from demandflow.functions.normal import z_value
+from demandflow.functions.normal import service_factor
 from demandflow.operators.policies import size_policy
 
 DEFAULT_SERVICE_LEVEL = 0.95
 BASE_LEAD_TIME = 7.0
-MAX_SCENARIOS = 10_000
 
 
 def rejected_scenarios(scenarios: DataFrame) -> DataFrame:
@@ -29,52 +27,26 @@ def rejected_scenarios(scenarios: DataFrame) -> DataFrame:
     return scenarios.filter(bad).select("name", "demand_multiplier", F.lit("multiplier_not_positive").alias("reason"))
 
 
-def scenario_list(scenarios: DataFrame, max_rows: int = MAX_SCENARIOS) -> list[dict]:
-    """Valid scenarios as parameters, names exactly as stored. Raises beyond ``max_rows``."""
-    valid = scenarios.filter(F.col("demand_multiplier") > 0).select(
-        "name", "demand_multiplier", "lead_time_delta_days", "service_level"
+def valid_scenarios(scenarios: DataFrame) -> DataFrame:
+    """The scenarios that can be applied, as parameters, names exactly as stored.
+
+    A service level outside (0, 1) has no safety factor: its policies have NULL
+    quantities, and all other scenarios are unaffected.
+    """
+    level = F.coalesce(F.col("service_level"), F.lit(DEFAULT_SERVICE_LEVEL))
+    return scenarios.filter(F.col("demand_multiplier") > 0).select(
+        F.col("name").alias("scenario"),
+        F.col("demand_multiplier").cast("double").alias("multiplier"),
+        F.coalesce(F.col("lead_time_delta_days"), F.lit(0.0)).alias("lead_delta"),
+        level.alias("scen_service_level"),
+        service_factor(F.when((level > 0) & (level < 1), level)).alias("z"),
     )
-    rows = valid.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise InvalidArgumentError(f"more than {max_rows} scenarios; split the scenario table")
-    out = []
-    for r in sorted(rows, key=lambda r: r["name"]):
-        sl = DEFAULT_SERVICE_LEVEL if r["service_level"] is None else float(r["service_level"])
-        out.append({
-            "scenario": r["name"],
-            "multiplier": float(r["demand_multiplier"]),
-            "lead_delta": float(r["lead_time_delta_days"] or 0.0),
-            "service_level": sl,
-            "z": z_value(sl),
-        })
-    return out
-
-
-def _scenario_array(params: list[dict]):
-    return F.array(*[
-        F.struct(
-            F.lit(p["scenario"]).alias("scenario"),
-            F.lit(p["multiplier"]).alias("multiplier"),
-            F.lit(p["lead_delta"]).alias("lead_delta"),
-            F.lit(p["service_level"]).alias("scen_service_level"),
-            F.lit(p["z"]).alias("z"),
-        )
-        for p in params
-    ])
-
-
-def expand(df: DataFrame, params: list[dict]) -> DataFrame:
-    """Every row once per scenario, with the scenario's parameters as columns."""
-    if not params:
-        empty = "array<struct<scenario:string,multiplier:double,lead_delta:double,scen_service_level:double,z:double>>"
-        return df.select("*", F.inline(F.array().cast(empty)))
-    return df.select("*", F.inline(_scenario_array(params)))
-
-
-def scenario_forecast(base: DataFrame, params: list[dict], keys: Sequence[str] = ("store",)) -> DataFrame:
+
+
+def scenario_forecast(base: DataFrame, scenarios: DataFrame, keys: Sequence[str] = ("store",)) -> DataFrame:
     """Base forecast and band scaled by each scenario's multiplier."""
     keys = list(keys)
-    rows = expand(base.select(*keys, "step", "ds", "yhat", "yhat_lower", "yhat_upper"), params)
+    rows = base.select(*keys, "step", "ds", "yhat", "yhat_lower", "yhat_upper").crossJoin(scenarios)
     m = F.col("multiplier")
     return rows.select(
         *keys, "scenario", "step", "ds",
@@ -82,16 +54,17 @@ def scenario_forecast(base: DataFrame, params: list[dict], keys: Sequence[str] =
     )
 
 
-def projected_demand(scaled: DataFrame, keys: Sequence[str] = ("store",)) -> DataFrame:
+def projected_demand(base: DataFrame, scenarios: DataFrame, keys: Sequence[str] = ("store",)) -> DataFrame:
     """Sum of the scaled forecast over the horizon per series and scenario."""
-    return scaled.groupBy(*keys, "scenario").agg(F.sum("yhat").alias("projected_demand"))
+    total = base.groupBy(*keys).agg(F.sum("yhat").alias("base_demand")).crossJoin(scenarios)
+    return total.select(*keys, "scenario", (F.col("base_demand") * F.col("multiplier")).alias("projected_demand"))
 
 
-def scenario_policy(stats: DataFrame, params: list[dict], keys: Sequence[str] = ("store",),
+def scenario_policy(stats: DataFrame, scenarios: DataFrame, keys: Sequence[str] = ("store",),
                     base_lead_time: float = BASE_LEAD_TIME) -> DataFrame:
     """Each series' policy recomputed under every scenario (lead time std 0)."""
     keys = list(keys)
-    rows = expand(stats.filter(F.col("avg_daily_demand") > 0).select(*keys, "avg_daily_demand", "demand_std"), params)
+    rows = stats.filter(F.col("avg_daily_demand") > 0).select(*keys, "avg_daily_demand", "demand_std").crossJoin(scenarios)
     scaled = rows.select(
         *keys, "scenario",
         (F.col("avg_daily_demand") * F.col("multiplier")).alias("avg_daily_demand"),
@@ -107,32 +80,27 @@ def scenario_policy(stats: DataFrame, params: list[dict], keys: Sequence[str] =
     )
 
 
-def scenario_deltas(stats: DataFrame, base_forecast: DataFrame, params: list[dict], keys: Sequence[str] = ("store",),
+def scenario_deltas(stats: DataFrame, base_forecast: DataFrame, scenarios: DataFrame, keys: Sequence[str] = ("store",),
                     base_lead_time: float = BASE_LEAD_TIME) -> DataFrame:
     """Percent change of safety stock, reorder point and projected demand against the base.
 
     The base is the same series with multiplier 1 and no lead-time change,
-    at the scenario's own service level. A zero base gives NULL. Scenario and
-    base values come from the same expanded row of each series, and both
-    demand totals from one aggregate of the expanded forecast, so a single
-    join pairs them.
+    at the scenario's own service level. A zero base gives NULL. The forecast
+    is summed per series before the scenarios scale it.
     """
     keys = list(keys)
-    rows = expand(stats.filter(F.col("avg_daily_demand") > 0).select(*keys, "avg_daily_demand", "demand_std"), params)
+    rows = stats.filter(F.col("avg_daily_demand") > 0).select(*keys, "avg_daily_demand", "demand_std").crossJoin(scenarios)
     lead = F.greatest(F.lit(1.0), F.lit(float(base_lead_time)) + F.col("lead_delta"))
     mu_s = F.col("avg_daily_demand") * F.col("multiplier")
     sd_s = F.col("demand_std") * F.col("multiplier")
     ss = F.col("z") * sd_s * F.sqrt(lead)
     base_ss = F.col("z") * F.col("demand_std") * F.sqrt(F.lit(float(base_lead_time)))
     policy_side = rows.select(
-        *keys, "scenario", ss.alias("safety_stock"), (mu_s * lead + ss).alias("reorder_point"), base_ss.alias("base_ss"),
+        *keys, "scenario", "multiplier", ss.alias("safety_stock"), (mu_s * lead + ss).alias("reorder_point"), base_ss.alias("base_ss"),
         (F.col("avg_daily_demand") * F.lit(float(base_lead_time)) + base_ss).alias("base_rop"),
     )
-    fc = expand(base_forecast.select(*keys, "yhat"), params)
-    demand = fc.groupBy(*keys, "scenario").agg(
-        F.sum(F.col("yhat") * F.col("multiplier")).alias("projected_demand"), F.sum("yhat").alias("base_demand")
-    )
-    out = policy_side.join(demand, [*keys, "scenario"], "left")
+    demand = base_forecast.groupBy(*keys).agg(F.sum("yhat").alias("base_demand"))
+    out = policy_side.join(demand, keys, "left").withColumn("projected_demand", F.col("base_demand") * F.col("multiplier"))
 
     def pct(v: str, b: str):
         return F.when(F.col(b) != 0, F.lit(100.0) * (F.col(v) - F.col(b)) / F.col(b))

@@ -141,11 +141,11 @@ def backtest_leaderboard_job(spark: SparkSession, data_dir: str, output_dir: str
 def what_if_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosted-tree base forecast, scaled per scenario, with scenario policies and their deltas per store."""
     inp = Inputs(spark, data_dir)
-    params = scenarios.scenario_list(inp.scenarios)
+    what_if = scenarios.valid_scenarios(inp.scenarios)
     base = BoostedTrees().forecast(_panel(inp), ["store"], HORIZON)
     stats = inp.stats
-    deltas = scenarios.scenario_deltas(stats, base, params)
-    policy = scenarios.scenario_policy(stats, params).select(
+    deltas = scenarios.scenario_deltas(stats, base, what_if)
+    policy = scenarios.scenario_policy(stats, what_if).select(
         "store", "scenario", "avg_daily_demand", "demand_std", "lead_time_days", "service_level",
         "order_quantity", "overstock_threshold")
     return deltas.join(policy, ["store", "scenario"])

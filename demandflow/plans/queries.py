@@ -39,7 +39,7 @@ def quarantine_invalid_reports(spark: SparkSession, data_dir: str, table_path: s
     """Raw reports curation rejects, with the first rule each breaks, written as the quarantine table."""
     path = table_path or work_dir(spark, "quarantine")
     curated_table.write_quarantine(Inputs(spark, data_dir).reports, path, "full")
-    return spark.read.parquet(path).drop("batch")
+    return curated_table.read_quarantine(spark, path)
 
 
 def current_supply_terms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -287,23 +287,22 @@ def stockout_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scenario_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
-    return scenarios.scenario_forecast(_naive_forecast(inp), scenarios.scenario_list(inp.scenarios))
+    return scenarios.scenario_forecast(_naive_forecast(inp), scenarios.valid_scenarios(inp.scenarios))
 
 
 def scenario_policy(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
-    return scenarios.scenario_policy(inp.stats, scenarios.scenario_list(inp.scenarios))
+    return scenarios.scenario_policy(inp.stats, scenarios.valid_scenarios(inp.scenarios))
 
 
 def projected_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
-    scaled = scenarios.scenario_forecast(_naive_forecast(inp), scenarios.scenario_list(inp.scenarios))
-    return scenarios.projected_demand(scaled)
+    return scenarios.projected_demand(_naive_forecast(inp), scenarios.valid_scenarios(inp.scenarios))
 
 
 def scenario_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
-    return scenarios.scenario_deltas(inp.stats, _naive_forecast(inp), scenarios.scenario_list(inp.scenarios))
+    return scenarios.scenario_deltas(inp.stats, _naive_forecast(inp), scenarios.valid_scenarios(inp.scenarios))
 
 
 # Reports ------------------------------------------------------------------

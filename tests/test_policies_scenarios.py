@@ -5,6 +5,9 @@ from statistics import NormalDist
 
 import pytest
 
+from pyspark.sql import functions as F
+
+from demandflow.functions.policy import days_of_cover
 from demandflow.operators import policies, scenarios
 
 
@@ -54,8 +57,8 @@ def _scenarios(spark):
 
 def test_scenario_rules(spark, stats):
     sc = _scenarios(spark)
-    params = scenarios.scenario_list(sc)
-    assert [p["scenario"] for p in params] == sorted(["base", "demand +20%", "Demand +20% ", "cut"])
+    params = scenarios.valid_scenarios(sc)
+    assert sorted(p.scenario for p in params.collect()) == sorted(["base", "demand +20%", "Demand +20% ", "cut"])
     assert sorted(r.name for r in scenarios.rejected_scenarios(sc).collect()) == ["neg", "zero"]
     pol = {(r.store, r.scenario): r for r in scenarios.scenario_policy(stats, params).collect()}
     assert pol[(1, "cut")].lead_time_days == 1.0
@@ -64,12 +67,32 @@ def test_scenario_rules(spark, stats):
     assert (3, "base") not in pol
 
 
+def test_many_scenarios_and_a_bad_service_level(spark, stats):
+    many = spark.range(10_001).selectExpr(
+        "concat('s', id) name", "1.0D demand_multiplier", "0.0D lead_time_delta_days", "if(id = 7, 1.5D, 0.9D) service_level")
+    rows = scenarios.scenario_policy(stats.filter("store = 1"), scenarios.valid_scenarios(many)).collect()
+    assert len(rows) == 10_001
+    assert [r.scenario for r in rows if r.safety_stock is None] == ["s7"]
+
+
+def test_invalid_policy_columns_give_null(spark):
+    rows = spark.createDataFrame(
+        [(1, 7.0, 1.0, 5.0), (2, -1.0, 1.0, 5.0), (3, 7.0, 0.0, 5.0), (4, 7.0, 1.0, -5.0)], "store long, lead double, holding double, on_hand double"
+    ).selectExpr("*", "10.0D avg_daily_demand", "2.0D demand_std")
+    sized = policies.size_policy(rows, lead_time=F.col("lead"), holding_cost=F.col("holding"))
+    got = {r.store: r for r in sized.withColumn("cover", days_of_cover(F.col("on_hand"), F.col("avg_daily_demand"))).collect()}
+    assert got[1].reorder_point > 0 and got[1].cover == 0.5
+    assert got[2].safety_stock is None and got[2].reorder_point is None and got[2].order_quantity > 0
+    assert got[3].order_quantity is None and got[3].reorder_point > 0
+    assert got[4].cover is None
+
+
 def test_projected_demand_scales_with_multiplier(spark, stats):
     import datetime as dt
     base = spark.createDataFrame([(1, "seasonal_naive", h, dt.date(2024, 7, h), 10.0 + h, 5.0, 20.0 + h) for h in range(1, 22)],
                                  "store long, model string, step int, ds date, yhat double, yhat_lower double, yhat_upper double")
-    params = scenarios.scenario_list(_scenarios(spark))
-    proj = {r.scenario: r.projected_demand for r in scenarios.projected_demand(scenarios.scenario_forecast(base, params)).collect()}
+    params = scenarios.valid_scenarios(_scenarios(spark))
+    proj = {r.scenario: r.projected_demand for r in scenarios.projected_demand(base, params).collect()}
     total = sum(10.0 + h for h in range(1, 22))
     assert proj["base"] == pytest.approx(total)
     assert proj["demand +20%"] == pytest.approx(1.2 * total)

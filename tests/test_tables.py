@@ -30,6 +30,27 @@ def test_write_and_read_back(spark, tmp_path, stores):
     assert _rows(back) == _rows(curate.curate_sales(feed, stores))
 
 
+def test_full_write_replaces_all_months(spark, tmp_path, stores):
+    path = str(tmp_path / "curated")
+    for day in ("2024-01-01", "2024-03-01"):
+        curated_table.curate_to_table(reports_df(spark, [report(1, 1, day, 5, ts(day))]), stores, path)
+    assert [str(r.ds) for r in curated_table.read_curated(spark, path).collect()] == ["2024-03-01"]
+
+
+def test_feed_without_valid_rows_gives_an_empty_table(spark, tmp_path, stores):
+    path = str(tmp_path / "curated")
+    curated_table.curate_to_table(reports_df(spark, [report(1, 1, "", 5, ts("2024-01-01"))]), stores, path)
+    back = curated_table.read_curated(spark, path)
+    assert back.columns == CURATED_COLUMNS and back.collect() == []
+
+
+def test_quarantine_of_a_clean_feed_is_empty(spark, tmp_path):
+    path = str(tmp_path / "quarantine")
+    for date, n in (("", 1), ("2024-01-01", 0)):
+        curated_table.write_quarantine(reports_df(spark, [report(1, 1, date, 5, ts("2024-01-01"))]), path, "full")
+        assert curated_table.read_quarantine(spark, path).count() == n
+
+
 def test_read_errors(spark, tmp_path):
     with pytest.raises(MissingInputError):
         curated_table.read_curated(spark, str(tmp_path / "absent"))
