@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from demandflow.llm.exact_copies import split_by_key
 from demandflow.llm.repeats import RepeatedKeys
 from demandflow.llm.tables import written
 from demandflow.llm.words import VERBATIM, Words, between, mix, pieces, runs, split_words, without_each
@@ -129,7 +130,9 @@ def near_copied_lines(docs: DataFrame) -> DataFrame:
     shared_versions = written(
         versions.groupBy("version").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("version"), "shared-versions"
     )
-    met = written(versions.join(shared_versions, "version").join(equal, "content"), "met-lines")
+    # Most versions belong to one line and stay where they are.
+    some, _ = split_by_key(versions, "version", shared_versions)
+    met = written(some.join(shared_versions, "version").join(equal, "content"), "met-lines")
     # Without the same word: one changed. One whole line and one without a word: one left out.
     changed = met.groupBy("version", "place").agg(F.min("earliest").alias("first"))
     whole = changed.filter("place = -1").select("version", F.col("first").alias("first_whole"))
