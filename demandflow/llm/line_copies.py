@@ -3,7 +3,7 @@
 Two lines within one word of each other (changed, added or left out) become equal
 when the right word is left out. So every line stands under the hashes of all
 its versions without one word, and lines under the same hash are compared. Lines
-whose halves occur nowhere else cannot have such a partner and emit nothing.
+whose halves occur in no other line cannot have such a partner and emit nothing.
 """
 
 from __future__ import annotations
@@ -12,13 +12,14 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandflow.llm.exact_copies import split_by_key
 from demandflow.llm.repeats import RepeatedKeys
-from demandflow.llm.tables import written
-from demandflow.llm.words import VERBATIM, Words, between, mix, pieces, runs, split_words, without_each
+from demandflow.llm.tables import scratch, written
+from demandflow.llm.words import PIECE_BYTES, VERBATIM, Words, between, mix, pieces, runs, split_words, without_each
 from demandflow.session import ship_package
 
 #: Lines with fewer words count as copies only if they are equal.
@@ -40,49 +41,71 @@ def _lines(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
     return words._replace(first=np.append(begin, len(words.hashes))), owner, number
 
 
-def _halves(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of each long line's beginning and end, and the line of each.
+def _halves(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of each long line's beginning and end; the line of each, its length, and whether it is an end.
 
     Of two lines within one word of each other, one half has no change. Its length is half the
     shorter line's, which may be this line's length or one less.
     """
     size = np.diff(words.first)
-    keys, lines = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     long = np.flatnonzero(size >= MIN_WORDS)
+    even = long[size[long] % 2 == 0]
     part = between(words.hashes)
-    for some, half in ((long, size[long] // 2), (even := long[size[long] % 2 == 0], size[even] // 2 - 1)):
-        begin, end = words.first[some], words.first[some + 1]
-        for side, (a, b) in enumerate(((begin, begin + half), (end - half, end))):
-            keys.append(mix(part(a, b) + half.astype(np.uint64) * np.uint64(2) + np.uint64(side)))
-            lines.append(some)
-    return np.concatenate(keys), np.concatenate(lines)
+    line = np.concatenate([long, long, even, even])
+    half = np.concatenate([size[long] // 2] * 2 + [size[even] // 2 - 1] * 2)
+    is_end = np.repeat([False, True, False, True], [len(long), len(long), len(even), len(even)])
+    begin = np.where(is_end, words.first[line + 1] - half, words.first[line])
+    keys = mix(part(begin, begin + half) + half.astype(np.uint64) * np.uint64(2) + is_end.astype(np.uint64))
+    return keys, line, half, is_end
 
 
-def _half_finder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _contents(words: Words) -> np.ndarray:
+    return mix(between(words.hashes)(words.first[:-1], words.first[1:])).view(np.int64)
+
+
+def _line_finder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every line as hashes: of its content, and of its halves if it is long enough for near copies."""
     for piece in (p for b in batches for p in pieces(b)):
-        keys, _ = _halves(_lines(piece.column("text"))[0])
-        yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64))], ["key"])
+        words, owner, number = _lines(piece.column("text"))
+        keys, line, _, _ = _halves(words)
+        ends = np.cumsum(np.bincount(line, minlength=len(owner)))
+        halves = pa.ListArray.from_arrays(
+            pa.array(np.append(0, ends).astype(np.int32)), pa.array(keys[np.argsort(line, kind="stable")].view(np.int64))
+        )
+        rows = pa.array(owner)
+        yield pa.RecordBatch.from_arrays(
+            [
+                piece.column("row").take(rows), piece.column("doc_id").take(rows), pa.array(number.astype(np.int32)),
+                pa.array(np.diff(words.first).astype(np.int32)), pa.array(_contents(words)), halves,
+            ],
+            ["row", "doc_id", "line", "size", "content", "halves"],
+        )
+
 
+def _word_finder(repeated: Callable[[], RepeatedKeys]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Emit the words of lines that share a half with a different line.
 
-def _line_finder(repeated: Callable[[], RepeatedKeys]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Emit every line: its content's hash, and its words if it may have a near copy."""
+    A word that differs stands before ``upto`` or from ``since`` on: outside a half that is shared.
+    """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in (p for b in batches for p in pieces(b)):
-            words, owner, number = _lines(piece.column("text"))
-            keys, lines = _halves(words)
-            near = np.zeros(len(owner), bool)
-            near[lines[repeated()(keys)]] = True
+            words = _lines(piece.column("text"))[0]
+            keys, line, half, is_end = _halves(words)
             size = np.diff(words.first)
-            content = mix(between(words.hashes)(words.first[:-1], words.first[1:]))
-            held = [words.hashes[a:b].tobytes() if n else None for a, b, n in zip(words.first, words.first[1:], near, strict=False)]
-            rows = pa.array(owner)
+            shared = repeated()(keys)
+            upto, since = np.zeros(len(size), np.int64), size.astype(np.int64)
+            ends, begins = shared & is_end, shared & ~is_end
+            np.maximum.at(upto, line[ends], size[line[ends]] - half[ends])
+            np.minimum.at(since, line[begins], half[begins])
+            content = _contents(words)
+            # Equal lines of one piece bring their words once.
+            near = np.unique(line[shared])
+            near = near[np.unique(content[near], return_index=True)[1]]
+            held = [words.hashes[words.first[i] : words.first[i + 1]].tobytes() for i in near]
             yield pa.RecordBatch.from_arrays(
-                [
-                    piece.column("row").take(rows), piece.column("doc_id").take(rows), pa.array(number.astype(np.int32)),
-                    pa.array(size.astype(np.int32)), pa.array(content.view(np.int64)), pa.array(held, pa.binary()),
-                ],
-                ["row", "doc_id", "line", "size", "content", "words"],
+                [pa.array(content[near]), pa.array(upto[near]), pa.array(since[near]), pa.array(held, pa.binary())],
+                ["content", "upto", "since", "words"],
             )
 
     return find
@@ -91,17 +114,24 @@ def _line_finder(repeated: Callable[[], RepeatedKeys]) -> Callable[[Iterator[pa.
 def _versions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each line under its own hash (place -1) and under those of its versions without one word."""
     for batch in batches:
-        keys, places, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], []
-        for held in batch.column("words").to_pylist():
-            words = np.frombuffer(held, np.uint64)
-            keys += [runs(words, len(words)), without_each(words)]
-            places.append(np.arange(-1, len(words)))
-            counts.append(len(words) + 1)
-        line = pa.array(np.repeat(np.arange(len(counts)), counts))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(places).astype(np.int32)), batch.column("content").take(line)],
-            ["version", "place", "content"],
-        )
+        at = 0
+        sizes = np.cumsum(pc.binary_length(batch.column("words")).to_numpy(zero_copy_only=False))
+        while at < batch.num_rows:
+            done = sizes[at - 1] if at else 0
+            to = max(at + 1, int(np.searchsorted(sizes, done + PIECE_BYTES, side="right")))
+            part, at = batch.slice(at, to - at), to
+            keys, places = [], []
+            for held, upto, since in zip(*(part.column(c).to_pylist() for c in ("words", "upto", "since")), strict=True):
+                words = np.frombuffer(held, np.uint64)
+                place = np.arange(len(words))
+                place = place[(place < upto) | (place >= since)]
+                keys += [runs(words, len(words)), without_each(words)[place]]
+                places.append(np.append(-1, place))
+            line = pa.array(np.repeat(np.arange(len(places)), [len(p) for p in places]))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(places).astype(np.int32)), part.column("content").take(line)],
+                ["version", "place", "content"],
+            )
 
 
 def near_copied_lines(docs: DataFrame) -> DataFrame:
@@ -115,24 +145,53 @@ def near_copied_lines(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     ship_package(spark)
-    shared = spark.sparkContext.broadcast(RepeatedKeys(written(docs.select("text").mapInArrow(_half_finder, "key long"), "line-halves")))
     kind = docs.schema["doc_id"].dataType.simpleString()
-    lines = written(
-        docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
-        .mapInArrow(_line_finder(lambda: shared.value), f"row long, doc_id {kind}, line int, size int, content long, words binary"),
-        "lines",
-    )
     occurrence = F.struct("doc_id", "row", "line")
-    equal = written(lines.filter("size > 0").groupBy("content").agg(F.min(occurrence).alias("earliest")), "distinct-lines")
-    # One occurrence of each line brings its words.
-    near = lines.filter("words is not null").join(equal, (lines.content == equal.content) & (occurrence == F.col("earliest")), "left_semi")
-    versions = written(near.select("content", "words").mapInArrow(_versions, "version long, place int, content long"), "line-versions")
+    with scratch(spark):
+        lines = written(
+            docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
+            .mapInArrow(_line_finder, f"row long, doc_id {kind}, line int, size int, content long, halves array<long>"),
+            "lines", keep=True,
+        )
+        equal = written(
+            lines.filter("size > 0").groupBy("content")
+            .agg(F.min(occurrence).alias("earliest"), F.count(F.lit(1)).alias("n"), F.first("halves").alias("halves")),
+            "distinct-lines",
+        )
+        firsts = _first_near(docs, equal)
+        known = written(
+            equal.join(firsts, "content", "left").select("content", "n", "earliest", F.least("earliest", "first").alias("first"))
+            .filter("n > 1 or first < earliest").select("content", "first"),
+            "first-lines", keep=True,
+        )
+    # Most lines have no earlier like and are counted where they are.
+    some, rest = split_by_key(lines.drop("halves"), "content", known)
+    dropped = F.when(F.col("first") < occurrence, F.col("line"))
+    found = some.join(known, "content", "left").select("row", "doc_id", dropped.alias("dropped"))
+    return (
+        found.unionByName(rest.select("row", "doc_id", F.lit(None).cast("int").alias("dropped"))).groupBy("row")
+        .agg(F.max("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("n_lines"), F.count("dropped").alias("n_dropped"), F.array_sort(F.collect_list("dropped")).alias("dropped"))
+        .drop("row")
+    )
+
+
+def _first_near(docs: DataFrame, equal: DataFrame) -> DataFrame:
+    """The first occurrence of a line within one word of each line that has such a like (content, first).
+
+    ``equal`` has one row per different line, written.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(RepeatedKeys(equal.select(F.explode("halves").alias("key"))))
+    near = (
+        docs.select("text").mapInArrow(_word_finder(lambda: shared.value), "content long, upto long, since long, words binary")
+        .groupBy("content").agg(*[F.first(c).alias(c) for c in ("upto", "since", "words")])
+    )
+    versions = written(near.mapInArrow(_versions, "version long, place int, content long"), "line-versions")
     shared_versions = written(
         versions.groupBy("version").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("version"), "shared-versions"
     )
     # Most versions belong to one line and stay where they are.
     some, _ = split_by_key(versions, "version", shared_versions)
-    met = written(some.join(shared_versions, "version").join(equal, "content"), "met-lines")
+    met = written(some.join(shared_versions, "version").join(equal.select("content", "earliest"), "content"), "met-lines")
     # Without the same word: one changed. One whole line and one without a word: one left out.
     changed = met.groupBy("version", "place").agg(F.min("earliest").alias("first"))
     whole = changed.filter("place = -1").select("version", F.col("first").alias("first_whole"))
@@ -140,11 +199,4 @@ def near_copied_lines(docs: DataFrame) -> DataFrame:
     beside = written(changed.join(whole, "version", "left").join(either, "version"), "first-versions").select(
         "version", "place", F.when(F.col("place") == -1, F.col("first_any")).otherwise(F.least("first", "first_whole")).alias("first")
     )
-    firsts = met.select("version", "place", "content").join(beside, ["version", "place"]).groupBy("content").agg(F.min("first").alias("first"))
-    known = written(equal.join(firsts, "content", "left").select("content", F.least("earliest", "first").alias("first")), "first-lines")
-    dropped = F.when(F.col("first") < occurrence, F.col("line"))
-    return (
-        lines.join(known, "content", "left").groupBy("row")
-        .agg(F.max("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("n_lines"), F.count(dropped).alias("n_dropped"), F.array_sort(F.collect_list(dropped)).alias("dropped"))
-        .drop("row")
-    )
+    return met.select("version", "place", "content").join(beside, ["version", "place"]).groupBy("content").agg(F.min("first").alias("first"))
