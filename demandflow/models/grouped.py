@@ -78,7 +78,10 @@ class GroupedModel(ForecastModel):
                 if len(pdf) < min_rows:
                     raise ValueError(f"needs {min_rows} rows, has {len(pdf)}")
                 if fut is not None:
-                    fut = fut.rename(columns={f"_future_{r}": r for r in regs}).sort_values("step").reset_index(drop=True)
+                    fut = fut.rename(columns={f"_future_{r}": r for r in regs}).sort_values("step")
+                    fut = fut[fut["step"].between(1, h)].reset_index(drop=True)
+                if regs and (fut is None or len(fut) != h or fut[regs].isna().to_numpy().any()):
+                    raise ValueError(f"future regressors do not cover all {h} steps")
                 out = fit(pdf[["ds", "y", *regs]], fut, h)
                 vals = out[["yhat", "yhat_lower", "yhat_upper"]].to_numpy(dtype=float)
                 if len(out) != h or not np.all(np.isfinite(vals)):
@@ -87,7 +90,7 @@ class GroupedModel(ForecastModel):
             except Exception as err:  # one failing series must not stop the others
                 out = pd.DataFrame({"step": [0], "ds": [pdf["ds"].iloc[-1] if len(pdf) else None],
                                     "yhat": [np.nan], "yhat_lower": [np.nan], "yhat_upper": [np.nan],
-                                    "error": [f"{type(err).__name__}: {err}"[:500]]})
+                                    "error": [f"{type(err).__name__}: {err}"]})
             for k, v in key_vals.items():
                 out[k] = v
             return out[[f.name for f in schema.fields]]

@@ -1,149 +1,159 @@
-"""Seasonal ARIMA (1,1,1)x(1,0,1,s) fitted per series with NumPy.
+"""Seasonal ARIMA with regressors, fitted per series with NumPy.
 
-The series is differenced once, ``w_t = y_t - y_{t-1}``, and modelled as
+Demand less the regressors' effect is differenced ``d`` times and ``D`` times at the
+season ``s``; the result ``w`` follows
 
-    (1 - phi B)(1 - Phi B^s) w_t = (1 + theta B)(1 + Theta B^s) e_t.
+    (1 - phi B..)(1 - Phi B^s..) w_t = (1 + theta B..)(1 + Theta B^s..) e_t.
 
-Parameters start from the Hannan-Rissanen (1982) two-stage regression (a long
-autoregression supplies residuals, then ``w`` is regressed on its own and the
-residuals' lags) and are refined by conditional least squares with a few
-damped Gauss-Newton steps. Forecasts run the recursion with future shocks at
-zero; the 95% interval uses the psi weights of the full model including the
-difference (Box and Jenkins, 1970), so its width never shrinks with the
-step. All three outputs are floored at 0.
+Coefficients start from the Hannan-Rissanen (1982) regression on lags of ``w`` and of a long
+autoregression's residuals. Gauss-Newton steps then minimise the conditional sum of
+squares until it no longer falls. Neither stationarity nor invertibility is enforced. The
+interval uses the psi weights of the model with its differences (Box and Jenkins, 1970), so
+its width never shrinks with the step. All three outputs are floored at 0.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+from statistics import NormalDist
+
 import numpy as np
 import pandas as pd
 
 from demandflow.models.grouped import GroupedModel, floor_at_zero, future_dates
 
-Z95 = 1.959963984540054
-
-
-def _residuals(w: np.ndarray, params: np.ndarray, s: int) -> np.ndarray:
-    """Conditional residuals from ``t = s + 1`` on, earlier shocks taken as 0.
-
-    The autoregressive part does not depend on the shocks and is computed
-    for all ``t`` at once; only the moving-average recursion loops.
-    """
-    phi, sphi, theta, stheta = (float(v) for v in params)
-    n = len(w)
-    start = s + 1
-    if n <= start:
-        return np.zeros(0)
-    t = np.arange(start, n)
-    z = (w[t] - phi * w[t - 1] - sphi * w[t - s] + phi * sphi * w[t - s - 1]).tolist()
-    ts = theta * stheta
-    e = [0.0] * n
-    for i, zt in enumerate(z):
-        k = start + i
-        e[k] = zt - theta * e[k - 1] - stheta * e[k - s] - ts * e[k - s - 1]
-    return np.asarray(e[start:])
-
-
-def _lagged(x: np.ndarray, lags: list[int], start: int) -> np.ndarray:
-    return np.column_stack([x[start - k: len(x) - k] for k in lags])
-
-
-def _hannan_rissanen(w: np.ndarray, s: int) -> np.ndarray:
-    n = len(w)
-    p_long = min(3 * s, max(s + 2, n // 5))
-    if n < p_long + 3 * s + 10:
-        return np.zeros(4)
-    X = _lagged(w, list(range(1, p_long + 1)), p_long)
-    coef, *_ = np.linalg.lstsq(X, w[p_long:], rcond=None)
-    e = np.zeros(n)
-    e[p_long:] = w[p_long:] - X @ coef
-    start = p_long + s + 1
-    Z = np.column_stack([_lagged(w, [1, s], start), _lagged(e, [1, s], start)])
-    beta, *_ = np.linalg.lstsq(Z, w[start:], rcond=None)
-    return np.clip(beta, -0.98, 0.98)
-
-
-def _refine(w: np.ndarray, params: np.ndarray, s: int, iterations: int = 4) -> np.ndarray:
-    best = params.copy()
-    best_sse = float(np.sum(_residuals(w, best, s) ** 2))
-    for _ in range(iterations):
-        e0 = _residuals(w, best, s)
-        J = np.empty((len(e0), 4))
-        for j in range(4):
-            step = np.zeros(4)
-            step[j] = 1e-5
-            J[:, j] = (_residuals(w, best + step, s) - e0) / 1e-5
-        delta, *_ = np.linalg.lstsq(J, -e0, rcond=None)
-        improved = False
-        for damp in (1.0, 0.5, 0.25, 0.1):
-            cand = np.clip(best + damp * delta, -0.99, 0.99)
-            sse = float(np.sum(_residuals(w, cand, s) ** 2))
-            if np.isfinite(sse) and sse < best_sse:
-                best, best_sse, improved = cand, sse, True
-                break
-        if not improved:
+Order = tuple[int, int, int]
+#: The fit ends when a step lowers the sum of squares by less than this share.
+TOLERANCE = 1e-7
+
+
+def _lag_polynomial(coefs: np.ndarray, lag: int) -> np.ndarray:
+    out = np.zeros(len(coefs) * lag + 1)
+    out[0] = 1.0
+    out[lag::lag] = coefs
+    return out
+
+
+def _polynomials(params: np.ndarray, order: Order, seasonal: Order, s: int) -> tuple[np.ndarray, np.ndarray]:
+    """Autoregressive and moving-average polynomials in the lag operator."""
+    phi, sphi, theta, stheta = np.split(params, np.cumsum([order[0], seasonal[0], order[2]]))
+    return (np.convolve(_lag_polynomial(-phi, 1), _lag_polynomial(-sphi, s)),
+            np.convolve(_lag_polynomial(theta, 1), _lag_polynomial(stheta, s)))
+
+
+def _residuals(w: np.ndarray, ar: np.ndarray, ma: np.ndarray) -> np.ndarray:
+    """Residuals from the first row with all its lags on; earlier shocks count as 0."""
+    start = len(ar) - 1
+    z = np.convolve(w, ar)[start:len(w)].tolist()
+    lags = [(int(k), float(ma[k])) for k in np.flatnonzero(ma) if k]
+    pad = len(ma) - 1
+    e = [0.0] * pad
+    for i, value in enumerate(z, start=pad):
+        for k, c in lags:
+            value -= c * e[i - k]
+        e.append(value)
+    return np.asarray(e[pad:])
+
+
+def _lagged(x: np.ndarray, lags: Sequence[int], start: int) -> np.ndarray:
+    return np.column_stack([x[start - k: len(x) - k] for k in lags]) if lags else np.zeros((len(x) - start, 0))
+
+
+def _first_guess(w: np.ndarray, order: Order, seasonal: Order, s: int) -> np.ndarray:
+    """Hannan-Rissanen coefficients; zeros for a series too short for the long autoregression."""
+    ar_lags = [*range(1, order[0] + 1), *(s * k for k in range(1, seasonal[0] + 1))]
+    ma_lags = [*range(1, order[2] + 1), *(s * k for k in range(1, seasonal[2] + 1))]
+    long = min(3 * s, max(s + 2, len(w) // 5))
+    start = long + max([0, *ar_lags, *ma_lags])
+    if len(w) < start + long + 10:
+        return np.zeros(len(ar_lags) + len(ma_lags))
+    lags = _lagged(w, range(1, long + 1), long)
+    e = np.zeros(len(w))
+    e[long:] = w[long:] - lags @ np.linalg.lstsq(lags, w[long:], rcond=None)[0]
+    design = np.hstack([_lagged(w, ar_lags, start), _lagged(e, ma_lags, start)])
+    return np.linalg.lstsq(design, w[start:], rcond=None)[0]
+
+
+def _least_squares(residuals, starts: Sequence[np.ndarray]) -> np.ndarray:
+    """Gauss-Newton from the best start; any step that lowers a finite sum of squares is taken."""
+    def loss(p):
+        with np.errstate(all="ignore"):
+            value = float(np.sum(residuals(p) ** 2))
+        return value if np.isfinite(value) else np.inf
+
+    best = min(starts, key=loss)
+    lowest = loss(best)
+    if not np.isfinite(lowest):
+        raise ValueError("no start of the fit has finite residuals")
+    while lowest > 0:
+        e = residuals(best)
+        size = 1e-6 * np.maximum(np.abs(best), 1.0)
+        slope = np.column_stack([(residuals(best + step) - e) / step.sum() for step in np.diag(size)])
+        if not np.all(np.isfinite(slope)):
+            break
+        direction = np.linalg.lstsq(slope, -e, rcond=None)[0]
+        tried = ((loss(p), p) for p in (best + direction / 2 ** k for k in range(12)))
+        value, params = next((t for t in tried if t[0] < lowest), (lowest, best))
+        gain, best, lowest = (lowest - value) / lowest, params, value
+        if gain < TOLERANCE:
             break
     return best
 
 
-def _psi_weights(params: np.ndarray, s: int, horizon: int) -> np.ndarray:
-    """MA(infinity) weights of the integrated model, psi_0 = 1."""
-    phi, sphi, theta, stheta = params
-    # AR side including the difference: (1 - phi B)(1 - Phi B^s)(1 - B)
-    ar = np.zeros(s + 3)
-    ar[0] = 1.0
-    ar[1] -= phi
-    ar[s] -= sphi
-    ar[s + 1] += phi * sphi
-    full = np.convolve(ar, [1.0, -1.0])
-    ma = np.zeros(horizon + 1)
-    ma[0] = 1.0
-    if horizon >= 1:
-        ma[1] += theta
-    if s <= horizon:
-        ma[s] += stheta
-    if s + 1 <= horizon:
-        ma[s + 1] += theta * stheta
-    psi = np.zeros(horizon)
-    for j in range(horizon):
-        acc = ma[j]
-        for i in range(1, min(j, len(full) - 1) + 1):
-            acc -= full[i] * psi[j - i]
-        psi[j] = acc
-    return psi
-
-
-def fit_forecast(history: pd.DataFrame, future: pd.DataFrame | None, horizon: int, season: int = 7) -> pd.DataFrame:
-    y = history["y"].to_numpy(dtype=float)
-    w = np.diff(y)
-    s = season
-    params = _hannan_rissanen(w, s)
-    if np.any(params != 0):
-        params = _refine(w, params, s)
-    e = _residuals(w, params, s) if len(w) > s + 1 else w - w.mean() if len(w) else np.zeros(1)
-    sigma2 = float(np.mean(e ** 2)) if len(e) else 0.0
-    phi, sphi, theta, stheta = params
-    # Recursion for future differences with future shocks at 0.
-    wl = list(w)
-    el = [0.0] * (len(w) - len(e)) + list(e)
-    for _ in range(horizon):
-        t = len(wl)
-
-        def at(seq, k):
-            return seq[t - k] if t - k >= 0 else 0.0
-
-        nxt = (phi * at(wl, 1) + sphi * at(wl, s) - phi * sphi * at(wl, s + 1)
-               + theta * at(el, 1) + stheta * at(el, s) + theta * stheta * at(el, s + 1))
-        wl.append(nxt)
-        el.append(0.0)
-    yhat = y[-1] + np.cumsum(wl[len(w):])
-    psi = _psi_weights(params, s, horizon)
-    half = Z95 * np.sqrt(sigma2 * np.cumsum(psi ** 2))
+def fit_coefficients(y: np.ndarray, x: np.ndarray, order: Order = (1, 1, 1), seasonal: Order = (1, 0, 1), s: int = 7) -> np.ndarray:
+    """Coefficients phi, Phi, theta, Theta, then one for each column of ``x``."""
+    differences = _differences(order, seasonal, s)
+    lost = len(differences) - 1
+    w = np.convolve(y, differences)[lost:len(y)]
+    dx = np.column_stack([np.convolve(c, differences)[lost:len(y)] for c in x.T]) if x.shape[1] else np.zeros((len(w), 0))
+    n = order[0] + seasonal[0] + order[2] + seasonal[2]
+    rows = len(w) - order[0] - s * seasonal[0]
+    if rows <= n + x.shape[1]:
+        raise ValueError(f"{len(y)} rows are too few for {n + x.shape[1]} coefficients")
+    effect = np.linalg.lstsq(dx, w, rcond=None)[0] if x.shape[1] else np.zeros(0)
+    guess = _first_guess(w - dx @ effect, order, seasonal, s)
+    if not len(guess) + len(effect):
+        return np.zeros(0)
+    return _least_squares(
+        lambda p: _residuals(w - dx @ p[n:], *_polynomials(p[:n], order, seasonal, s)),
+        [np.append(share * guess, effect) for share in (1.0, 0.5, 0.0)],
+    )
+
+
+def _differences(order: Order, seasonal: Order, s: int) -> np.ndarray:
+    once, season = _lag_polynomial(np.array([-1.0]), 1), _lag_polynomial(np.array([-1.0]), s)
+    return reduce(np.convolve, [once] * order[1] + [season] * seasonal[1], np.ones(1))
+
+
+def fit_forecast(history: pd.DataFrame, future: pd.DataFrame | None, horizon: int, season: int = 7, order: Order = (1, 1, 1),
+                 seasonal_order: Order = (1, 0, 1), level: float = 0.95, regressors: Sequence[str] = ()) -> pd.DataFrame:
+    y, x = history["y"].to_numpy(dtype=float), history[list(regressors)].to_numpy(dtype=float)
+    params = fit_coefficients(y, x, order, seasonal_order, season)
+    n = len(params) - x.shape[1]
+    ar, ma = _polynomials(params[:n], order, seasonal_order, season)
+    full = np.convolve(ar, _differences(order, seasonal_order, season))
+    level_series = y - x @ params[n:]
+    e = _residuals(level_series, full, ma)
+    # The recursion goes on with future shocks at 0; a unit shock's path gives the psi weights.
+    past, shocks = np.append(level_series, np.zeros(horizon)), np.zeros(len(y) + horizon)
+    shocks[len(y) - len(e):len(y)] = e
+    psi = np.append(ma, np.zeros(horizon))[:horizon]
+    for h in range(horizon):
+        t = len(y) + h
+        back, moved = min(t, len(full) - 1), min(t, len(ma) - 1)
+        past[t] = ma[1:moved + 1] @ shocks[t - moved:t][::-1] - full[1:back + 1] @ past[t - back:t][::-1]
+        known = min(h, len(full) - 1)
+        psi[h] -= full[1:known + 1] @ psi[h - known:h][::-1]
+    half = NormalDist().inv_cdf(0.5 + level / 2) * np.sqrt(np.mean(e ** 2) * np.cumsum(psi ** 2))
     out = future_dates(history, horizon)
+    yhat = past[len(y):] + (future[list(regressors)].to_numpy(dtype=float) @ params[n:] if regressors else 0.0)
     out["yhat"], out["yhat_lower"], out["yhat_upper"] = yhat, yhat - half, yhat + half
     return floor_at_zero(out)
 
 
-def SeasonalArima(season: int = 7) -> GroupedModel:
-    """Seasonal ARIMA (1,1,1)x(1,0,1,season) for every series; failed fits go to diagnostics."""
-    return GroupedModel("sarima", lambda h, f, n: fit_forecast(h, f, n, season), min_rows=2)
+def SeasonalArima(season: int = 7, order: Order = (1, 1, 1), seasonal_order: Order = (1, 0, 1), level: float = 0.95,
+                  regressors: Sequence[str] = ()) -> GroupedModel:
+    """Seasonal ARIMA for every series, with an interval of the given level; series that cannot be fitted go to diagnostics."""
+    regs = list(regressors)
+    return GroupedModel("sarima", lambda h, f, n: fit_forecast(h, f, n, season, order, seasonal_order, level, regs), min_rows=2, regressors=regs)

@@ -14,7 +14,7 @@ from demandflow.models import registry
 from demandflow.models.additive import AdditiveModel
 from demandflow.models.gbm import BoostedTrees
 from demandflow.models.grouped import GroupedModel, future_dates
-from demandflow.models.sarima import SeasonalArima
+from demandflow.models.sarima import SeasonalArima, fit_coefficients
 from demandflow.operators import backtest
 
 WEEK = np.array([1.0, 0.95, 0.95, 1.0, 1.1, 1.2, 0.3])
@@ -159,3 +159,38 @@ def test_compare_ranks_every_model_per_series(seasonal_panel):
     assert sorted(by_store) == [1, 2, 3]
     for rows in by_store.values():
         assert sorted(x[0] for x in rows) == [1, 2] and all(x[2] == 28 for x in rows)
+
+
+def _planted_arima(phi, theta, n, seed=1):
+    """Made-up demand whose differences follow an ARMA(1, 1) with known coefficients."""
+    e = np.random.default_rng(seed).normal(0, 1, n)
+    w = np.zeros(n)
+    for t in range(1, n):
+        w[t] = phi * w[t - 1] + e[t] + theta * e[t - 1]
+    return np.cumsum(w)
+
+
+@pytest.mark.parametrize("phi, n", [(0.6, 3000), (1.02, 300)])
+def test_sarima_recovers_planted_coefficients(phi, n):
+    got = fit_coefficients(_planted_arima(phi, 0.4, n), np.zeros((n, 0)), (1, 1, 1), (0, 0, 0))
+    assert abs(got[0] - phi) < 0.06 and abs(got[1] - 0.4) < 0.12
+
+
+def test_sarima_effect_of_regressors_and_constant_flag():
+    x = np.column_stack([np.random.default_rng(5).random(600) < 0.3, np.zeros(600)]).astype(float)
+    got = fit_coefficients(_planted_arima(0.3, 0.2, 600) + 50 * x[:, 0], x)
+    assert abs(got[-2] - 50) < 1 and np.all(np.isfinite(got))
+
+
+def test_sarima_reports_a_series_it_cannot_fit(spark, seasonal_panel):
+    short = panel_df(spark, _seasonal_rows(9, 8, 100.0)).select("store", "ds", "y")
+    model = SeasonalArima()
+    fc = model.forecast(seasonal_panel.unionByName(short), ["store"], 7)
+    assert {r.store for r in fc.select("store").distinct().collect()} == {1, 2, 3}
+    assert [(r.store, "too few" in r.error) for r in model.diagnostics().collect()] == [(9, True)]
+
+
+def test_boosted_trees_forecast_one_series_without_keys(seasonal_panel):
+    fc = BoostedTrees(max_iter=3).forecast(seasonal_panel.filter("store = 1").drop("store"), [], 3)
+    assert [r.step for r in fc.orderBy("step").collect()] == [1, 2, 3]
+    _laws(fc)
