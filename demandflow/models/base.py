@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,29 +47,37 @@ class ForecastModel:
         return None
 
 
-_REGISTRY: dict[str, Callable[..., ForecastModel]] = {}
+class Registration(NamedTuple):
+    """How a named model is made, and whether its factory takes ``regressors``."""
 
+    factory: Callable[..., ForecastModel]
+    takes_regressors: bool
 
-def register_model(name: str, factory: Callable[..., ForecastModel]) -> None:
-    """Make a model usable by name in forecasts and backtests; names are unique."""
-    if not name or not isinstance(name, str):
-        raise InvalidArgumentError("model name must be a non-empty string")
-    if name in _REGISTRY:
-        raise InvalidArgumentError(f"model {name!r} is already registered")
-    _REGISTRY[name] = factory
+
+_NAMED: dict[str, Registration] = {}
+
+
+def register_model(name: str, factory: Callable[..., ForecastModel], *, takes_regressors: bool = False) -> None:
+    """Give a model a name for forecasts and backtests. A name in use stays with its model."""
+    if not isinstance(name, str) or not name.strip():
+        raise InvalidArgumentError("a model needs a name that is not blank")
+    added = Registration(factory, takes_regressors)
+    if _NAMED.setdefault(name, added) is not added:
+        raise InvalidArgumentError(f"the name {name!r} belongs to another model")
 
 
 def unregister_model(name: str) -> None:
-    _REGISTRY.pop(name, None)
+    _NAMED.pop(name, None)
 
 
 def available_models() -> list[str]:
-    """Registered model names, sorted."""
-    return sorted(_REGISTRY)
+    """All names in use, sorted."""
+    return sorted(_NAMED)
 
 
-def build_model(name: str, **params) -> ForecastModel:
-    """A model by registered name, with its parameters."""
-    if name not in _REGISTRY:
-        raise InvalidArgumentError(f"unknown model {name!r}; available: {available_models()}")
-    return _REGISTRY[name](**params)
+def build_model(name: str, regressors: Sequence[str] = (), **params) -> ForecastModel:
+    """Make the model of that name. One that takes no regressors forecasts without them."""
+    found = _NAMED.get(name)
+    if found is None:
+        raise InvalidArgumentError(f"no model is called {name!r}; the names in use are {', '.join(available_models())}")
+    return found.factory(**params, **({"regressors": list(regressors)} if found.takes_regressors else {}))

@@ -19,7 +19,8 @@ def forecast(panel: DataFrame, model_name: str, horizon_days: int = 42, keys: Se
 
     Regressors need future values: pass ``future`` keyed by ``keys`` and
     ``step``, or set ``replay_regressors`` to stand in the last days of each
-    series' own regressors.
+    series' own regressors. Without ``keys`` the panel is one series, such as
+    the network total.
     """
     keys = list(keys)
     missing = [c for c in [*keys, "ds", "y", *regressors] if c not in panel.columns]
@@ -29,9 +30,7 @@ def forecast(panel: DataFrame, model_name: str, horizon_days: int = 42, keys: Se
         if not replay_regressors:
             raise ValueError("regressors need future values; pass future= or replay_regressors=True")
         future = horizon.replay_regressors(panel, horizon_days, keys)
-    if regressors:
-        params = {**params, "regressors": list(regressors)}
-    model = build_model(model_name, **params)
+    model = build_model(model_name, regressors, **params)
     train = panel.select(*keys, "ds", "y", *regressors)
     fut = future.select(*keys, "step", *[F.col(r) for r in regressors]) if future is not None else None
     return model.forecast(train, keys, horizon_days, future=fut)

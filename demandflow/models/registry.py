@@ -30,17 +30,19 @@ BUILT_IN = {
 def _register_built_ins() -> None:
     for name, factory in BUILT_IN.items():
         if name not in available_models():
-            register_model(name, factory)
+            register_model(name, factory, takes_regressors=factory is not SeasonalNaive)
 
 
 def register_series_function(name: str, fn: Callable[[pd.DataFrame, pd.DataFrame | None, int], pd.DataFrame],
                              *, min_rows: int = 2) -> None:
     """Register a function ``fn(history, future, horizon) -> (step, ds, yhat, yhat_lower, yhat_upper)``.
 
-    ``history`` is one series sorted by date with columns ``ds`` and ``y``.
+    ``history`` is one series sorted by date with columns ``ds``, ``y`` and any regressors,
+    whose planned values ``future`` holds by ``step``.
     The forecast keeps the output shape of every other model.
     """
-    register_model(name, lambda: GroupedModel(name, fn, min_rows=min_rows))
+    register_model(
+        name, lambda regressors=(): GroupedModel(name, fn, min_rows=min_rows, regressors=regressors), takes_regressors=True)
 
 
 _register_built_ins()

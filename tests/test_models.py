@@ -12,10 +12,12 @@ from builders import panel_df
 from demandflow.errors import InvalidArgumentError
 from demandflow.models import registry
 from demandflow.models.additive import AdditiveModel
+from demandflow.models.forecast import forecast
 from demandflow.models.gbm import BoostedTrees
 from demandflow.models.grouped import GroupedModel, future_dates
 from demandflow.models.sarima import SeasonalArima, fit_coefficients
 from demandflow.operators import backtest
+from demandflow.plans.forecasting import ensure_recent_mean_registered
 
 WEEK = np.array([1.0, 0.95, 0.95, 1.0, 1.1, 1.2, 0.3])
 
@@ -194,3 +196,15 @@ def test_boosted_trees_forecast_one_series_without_keys(seasonal_panel):
     fc = BoostedTrees(max_iter=3).forecast(seasonal_panel.filter("store = 1").drop("store"), [], 3)
     assert [r.step for r in fc.orderBy("step").collect()] == [1, 2, 3]
     _laws(fc)
+
+
+@pytest.mark.parametrize("keys", [["store"], []], ids=["stores", "total"])
+@pytest.mark.parametrize("name", ["seasonal_naive", "sarima", "prophet", "gbm", "recent_mean"])
+def test_every_model_by_name_with_and_without_regressors(spark, name, keys):
+    ensure_recent_mean_registered()
+    panel = panel_df(spark, [(*r[:3], float(i % 3 == 0), 0.0, 0.0) for i, r in enumerate(_seasonal_rows(1, 120, 500.0))])
+    params = {"max_iter": 2} if name == "gbm" else {}
+    for regressors in ([], ["promo"]):
+        fc = forecast(panel.select(*keys, "ds", "y", "promo", "school_holiday", "state_holiday"), name, 3, keys,
+                      regressors=regressors, replay_regressors=True, **params)
+        assert sorted(r.step for r in fc.collect()) == [1, 2, 3]
