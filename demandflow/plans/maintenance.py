@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandflow.functions.dates import month_label
+from demandflow.functions.dates import month_label, utc_date
 from demandflow.plans.inputs import Inputs
 from demandflow.plans.queries import stock_alert_table
 from demandflow.sources import curated_table, sql_table
@@ -28,10 +28,11 @@ def read_curated_checked(spark: SparkSession, data_dir: str, table_path: str | N
     return curated_table.read_curated(spark, path)
 
 
-def report_batches(reports: DataFrame, cutoff: dt.datetime = MERGE_CUTOFF) -> list[str]:
-    """Months of ``sent_at`` at or after the cutoff, in order: one merge batch each."""
-    later = reports.filter(F.col("sent_at") >= F.lit(cutoff)).select(month_label(F.col("sent_at")).alias("m"))
-    return [r["m"] for r in later.distinct().orderBy("m").collect()]
+def report_batches(reports: DataFrame, cutoff: dt.datetime = MERGE_CUTOFF) -> list[tuple[dt.datetime, dt.datetime]]:
+    """Start and end of each month in which reports were sent at or after the cutoff, in order: one merge batch each."""
+    later = reports.filter(F.col("sent_at") >= F.lit(cutoff)).select(month_label(utc_date(F.col("sent_at"))).alias("m"))
+    starts = [dt.datetime.strptime(r["m"], "%Y-%m").replace(tzinfo=dt.timezone.utc) for r in later.distinct().orderBy("m").collect()]
+    return [(max(s, cutoff), (s + dt.timedelta(days=32)).replace(day=1)) for s in starts]
 
 
 def merge_new_reports(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
@@ -44,9 +45,9 @@ def merge_new_reports(spark: SparkSession, data_dir: str, table_path: str | None
     quarantine = f"{path}_quarantine"
     reports, stores = inp.reports, inp.master
     curated_table.curate_to_table(reports.filter(F.col("sent_at") < F.lit(MERGE_CUTOFF)), stores, path)
-    for month in report_batches(reports):
-        batch = reports.filter((F.col("sent_at") >= F.lit(MERGE_CUTOFF)) & (month_label(F.col("sent_at")) == month))
-        curated_table.merge_reports(spark, batch, stores, path, quarantine, batch_id=month)
+    for start, end in report_batches(reports):
+        batch = reports.filter((F.col("sent_at") >= F.lit(start)) & (F.col("sent_at") < F.lit(end)))
+        curated_table.merge_reports(spark, batch, stores, path, quarantine, batch_id=f"{start:%Y-%m}")
     return curated_table.read_curated(spark, path)
 
 

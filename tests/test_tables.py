@@ -3,11 +3,12 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from builders import master_df, report, reports_df, ts
 from demandflow.errors import InvalidArgumentError, MissingInputError, SchemaError
 from demandflow.operators import curate
-from demandflow.sources import curated_table, sql_table
+from demandflow.sources import curated_table, keyed_table, sql_table
 from demandflow.sources.reports_csv import cached_csv_report
 from demandflow.sources.schemas import CURATED_COLUMNS
 
@@ -113,3 +114,54 @@ def test_csv_report_is_reused_per_configuration(spark, tmp_path):
     assert len(calls) == 2
     assert a.dtypes == b.dtypes == [("model", "string"), ("wape", "double"), ("n", "bigint")]
     assert b.first().wape == 1.5
+
+
+def _keyed(spark, rows):
+    return spark.createDataFrame(rows, "k long, version long, value string, part string")
+
+
+def _current(spark, path):
+    return sorted(tuple(r) for r in keyed_table.read_table(spark, path, "part").select("k", "value").collect())
+
+
+def test_stopped_merge_loses_no_row(spark, tmp_path):
+    path = str(tmp_path / "keyed")
+    keyed_table.upsert(spark, _keyed(spark, [(1, 1, "a", "x"), (2, 1, "b", "x"), (3, 1, "c", "y")]), path, ["k"], ["version"], "part")
+    before = _current(spark, path)
+    update = _keyed(spark, [(1, 2, "new", "x")])
+
+    def fail(value):
+        raise ValueError("stopped on purpose")
+
+    failing = update.withColumn("value", F.udf(fail, "string")("value"))
+    with pytest.raises(Exception, match="stopped on purpose"):
+        keyed_table.write_merge(failing, path, "part")
+    # A merge that stopped between its files and its success mark.
+    update.write.partitionBy("part").parquet(f"{path}/merge=7")
+    (tmp_path / "keyed" / "merge=7" / "_SUCCESS").unlink()
+    assert _current(spark, path) == before
+    keyed_table.upsert(spark, update, path, ["k"], ["version"], "part")
+    assert _current(spark, path) == [(1, "new"), (2, "b"), (3, "c")]
+    assert [f.rsplit("/", 2)[1:] for f in keyed_table.superseded_folders(spark, path, "part")] == [["merge=1", "part=x"]]
+
+
+def test_large_partition_is_written_by_several_tasks(spark, tmp_path):
+    path = str(tmp_path / "keyed")
+    rows = spark.range(200_000).select(F.col("id").alias("k"), F.lit(1).alias("version"), F.sha2(F.col("id").cast("string"), 256).alias("value"), F.lit("x").alias("part"))
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1m")
+    try:
+        keyed_table.upsert(spark, rows, path, ["k"], ["version"], "part")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    assert len(list((tmp_path / "keyed" / "merge=1" / "part=x").glob("*.parquet"))) > 1
+    assert keyed_table.read_table(spark, path, "part").count() == 200_000
+
+
+def test_full_write_replaces_merges(spark, tmp_path, stores):
+    path = str(tmp_path / "curated")
+    feed = reports_df(spark, [report(1, 1, "2024-01-01", 5, ts("2024-01-01"))])
+    curated_table.curate_to_table(feed, stores, path)
+    curated_table.merge_reports(spark, reports_df(spark, [report(2, 2, "2024-01-02", 7, ts("2024-01-02"))]), stores, path)
+    assert curated_table.read_curated(spark, path).count() == 2
+    curated_table.curate_to_table(feed, stores, path)
+    assert _rows(curated_table.read_curated(spark, path)) == _rows(curate.curate_sales(feed, stores))
