@@ -9,6 +9,7 @@
 from __future__ import annotations
 
 import argparse
+import logging
 
 from pyspark.sql import SparkSession
 
@@ -33,6 +34,7 @@ def main(argv: list[str] | None = None) -> None:
     w.add_argument("output")
     args = parser.parse_args(argv)
 
+    logging.basicConfig(level=logging.INFO)
     spark = SparkSession.builder.appName(f"demandflow-{args.command}").getOrCreate()
     ensure_checkpoint_dir(spark)
     if args.command == "curate":

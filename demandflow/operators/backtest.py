@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandflow.errors import InvalidArgumentError
@@ -170,11 +170,11 @@ def leaderboard(metrics: DataFrame, keys: Sequence[str] = ("store",), complete_n
     )
 
 
-def interval_coverage(predictions: DataFrame, keys: Sequence[str] = ("store",)) -> DataFrame:
+def interval_coverage(predictions: DataFrame, keys: Sequence[str] = ("store",), also: Sequence[Column] = ()) -> DataFrame:
     """Share of held-out actuals inside the forecast band, with the mean band width, per series and model.
 
     A calibrated 95% band covers about 95% of the test points; much less
-    means the band understates forecast error.
+    means the band understates forecast error. ``also`` adds aggregates.
     """
     keys = list(keys)
     inside = (F.col("y") >= F.col("yhat_lower")) & (F.col("y") <= F.col("yhat_upper"))
@@ -182,4 +182,5 @@ def interval_coverage(predictions: DataFrame, keys: Sequence[str] = ("store",))
         F.count(F.lit(1)).alias("n"),
         F.avg(inside.cast("double")).alias("coverage"),
         F.avg(F.col("yhat_upper") - F.col("yhat_lower")).alias("mean_width"),
+        *also,
     )

@@ -9,6 +9,7 @@ map-side.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,12 +38,13 @@ def terms_valid(df: DataFrame):
     )
 
 
-def current_terms(terms: DataFrame, as_of: dt.datetime = END_OF_HISTORY) -> DataFrame:
+def current_terms(terms: DataFrame, as_of: dt.datetime = END_OF_HISTORY, keep: Sequence[str] = ()) -> DataFrame:
     """Per store, the terms version in force at ``as_of``.
 
     The version with the greatest ``effective_at <= as_of`` wins; ties go to
     the later ``recorded_at``, then the larger id. Missing values of that
-    version take the defaults; older versions never fill gaps.
+    version take the defaults; older versions never fill gaps. ``keep`` names
+    further columns of the version, of those that order it.
     """
     payload = ["terms_id", *TERM_DEFAULTS]
     chosen = (
@@ -55,6 +57,7 @@ def current_terms(terms: DataFrame, as_of: dt.datetime = END_OF_HISTORY) -> Data
         F.col("v.terms_id").alias("terms_id"),
         *[F.coalesce(F.col(f"v.{c}"), F.lit(d)).alias(c) for c, d in TERM_DEFAULTS.items()],
         F.col("v.effective_at").alias("effective_at"),
+        *[F.col(f"v.{c}").alias(c) for c in keep],
     )
     return out.withColumn("valid", terms_valid(out))
 

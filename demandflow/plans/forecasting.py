@@ -8,10 +8,13 @@ per fold reach the driver.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from demandflow.errors import InvalidArgumentError
 from demandflow.models.additive import AdditiveModel
 from demandflow.models.gbm import BoostedTrees
 from demandflow.models.grouped import future_dates
@@ -20,6 +23,7 @@ from demandflow.models.sarima import SeasonalArima
 from demandflow.operators import backtest, horizon, scenarios
 from demandflow.operators.series import REGRESSORS
 from demandflow.plans.inputs import Inputs
+from demandflow.session import ensure_checkpoint_dir
 from demandflow.sources.reports_csv import cached_csv_report
 
 HORIZON = 42
@@ -48,6 +52,13 @@ def forecast_additive(spark: SparkSession, data_dir: str) -> DataFrame:
     return AdditiveModel().forecast(_panel(Inputs(spark, data_dir)), ["store"], HORIZON)
 
 
+def additive_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores whose additive fit failed, with the reason."""
+    model = AdditiveModel()
+    model.forecast(_panel(Inputs(spark, data_dir)), ["store"], HORIZON)
+    return model.diagnostics()
+
+
 def forecast_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosted-tree forecasts of every store with 30+ days of history."""
     return BoostedTrees().forecast(_panel(Inputs(spark, data_dir)), ["store"], HORIZON)
@@ -111,14 +122,35 @@ def compare(panel: DataFrame, keys: Sequence[str], models: Sequence[str] = COMPA
     """Backtest several models and rank them per series by pooled WAPE.
 
     A model missing test points of a series (a failed fit in some fold) is
-    not ranked for that series.
+    not ranked for that series; ``failures`` says why.
     """
     keys = list(keys)
-    scores = None
+    panel = _once(panel)
+    scores = [backtest.backtest_metrics(panel, build_model(name), folds, horizon_days, keys) for name in models]
+    return backtest.leaderboard(reduce(DataFrame.unionByName, scores), keys, complete_n=folds * horizon_days)
+
+
+def _once(df: DataFrame) -> DataFrame:
+    """Compute a panel that several models read, once."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
+
+
+def failures(panel: DataFrame, keys: Sequence[str], models: Sequence[str] = COMPARED,
+             folds: int = FOLDS, horizon_days: int = HORIZON) -> DataFrame:
+    """Series and folds of a backtest that a model could not be fitted to, with the reason."""
+    keys = list(keys)
+    panel = _once(panel)
+    found = []
     for name in models:
-        m = backtest.backtest_metrics(panel, build_model(name), folds, horizon_days, keys)
-        scores = m if scores is None else scores.unionByName(m)
-    return backtest.leaderboard(scores, keys, complete_n=folds * horizon_days)
+        model = build_model(name)
+        backtest.backtest_predictions(panel, model, folds, horizon_days, keys)
+        reasons = model.diagnostics()
+        if reasons is not None:
+            found.append(reasons.select(*keys, "fold", F.lit(name).alias("model"), "error"))
+    if not found:
+        return panel.select(*keys, F.lit(0).alias("fold"), F.lit("").alias("model"), F.lit("").alias("error")).limit(0)
+    return reduce(DataFrame.unionByName, found)
 
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,16 +158,64 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare(_panel(Inputs(spark, data_dir)), ["store"])
 
 
+def comparison_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores, folds and models that ``compare_models`` leaves out because a fit failed, with the reason."""
+    return failures(_panel(Inputs(spark, data_dir)), ["store"])
+
+
+def rank_for_one_series(panel: DataFrame, models: Sequence[str] = COMPARED) -> DataFrame:
+    """The leaderboard of a single series (``ds, y``); an error if no model could be scored."""
+    board = _once(compare(panel, [], models))
+    if board.isEmpty():
+        reasons = [f"{r.model}, fold {r.fold}: {r.error}" for r in failures(panel, [], models).collect()]
+        raise ValueError("no model could be scored: " + ("; ".join(reasons) or "the series is too short"))
+    return board
+
+
+def compare_models_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four models ranked on the demand of the whole network."""
+    board = rank_for_one_series(Inputs(spark, data_dir).total.select("ds", "y"))
+    return board.select("model", "rank", "folds", "wape", "mae", "rmse", "mape", "smape", "bias", "bias_pct", "n")
+
+
 def backtest_leaderboard_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The command-line backtest: a model leaderboard for the network total, kept as a CSV report.
 
     The report's path is keyed by scope, horizon and fold count, so a
     leaderboard is reused only for the configuration it was computed for.
     """
-    inp = Inputs(spark, data_dir)
-    total = inp.total.select("ds", "y")
+    total = Inputs(spark, data_dir).total.select("ds", "y")
     config = {"scope": "total", "horizon": HORIZON, "folds": FOLDS}
-    return cached_csv_report(spark, "leaderboard", config, lambda: compare(total, []), output_dir)
+    return cached_csv_report(spark, "leaderboard", config, lambda: rank_for_one_series(total), output_dir)
+
+
+def scope_panel(inp: Inputs, store: int | None = None) -> DataFrame:
+    """Daily demand (``ds, y``) of one store, or of the whole network; an unknown store is an error."""
+    if store is None:
+        return inp.total.select("ds", "y")
+    panel = _once(inp.panel.filter(F.col("store") == int(store)).select("ds", "y"))
+    if panel.isEmpty():
+        raise InvalidArgumentError(f"store {store} has no sales")
+    return panel
+
+
+def forecast_total_all_models(spark: SparkSession, data_dir: str, store: int | None = None,
+                              models: Sequence[str] = COMPARED) -> DataFrame:
+    """Forecasts of the network total, or of one store, by every model side by side."""
+    panel = _once(scope_panel(Inputs(spark, data_dir), store))
+    return reduce(DataFrame.unionByName, [build_model(name).forecast(panel, [], HORIZON) for name in models])
+
+
+def interval_coverage_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often held-out demand fell inside each model's band, per store.
+
+    Models that failed on a fold of a store have no row there; ``comparison_failures`` lists them.
+    """
+    panel = _once(_panel(Inputs(spark, data_dir)))
+    tested = reduce(DataFrame.unionByName, [backtest.backtest_predictions(panel, build_model(m), FOLDS, HORIZON) for m in COMPARED])
+    inside = F.col("y").between(F.col("yhat_lower"), F.col("yhat_upper"))
+    return backtest.interval_coverage(tested, also=[F.count_if(inside).alias("n_inside")]).filter(F.col("n") == FOLDS * HORIZON).select(
+        "store", "model", "n", "n_inside", "coverage", "mean_width")
 
 
 def what_if_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ unless the caller names one.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,8 @@ from demandflow.plans.queries import stock_alert_table
 from demandflow.sources import curated_table, sql_table
 from demandflow.session import work_dir
 
+log = logging.getLogger(__name__)
+
 MERGE_CUTOFF = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 
 
@@ -56,5 +59,6 @@ def publish_alerts_table(spark: SparkSession, data_dir: str, table: str = "stock
     """Publish the stock alert table (replace mode) and return the whole table read back."""
     alerts = stock_alert_table(Inputs(spark, data_dir))
     where = None if url else (location or work_dir(spark, "published-alerts"))
-    sql_table.publish_table(alerts, table, "replace", url=url, location=where)
+    rows = sql_table.publish_table(alerts, table, "replace", url=url, location=where)
+    log.info("published %d rows to %s", rows, table)
     return sql_table.read_table(spark, table, url=url)

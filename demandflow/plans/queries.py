@@ -15,6 +15,7 @@ from demandflow.operators import backtest, features, feeds, horizon, policies, r
 from demandflow.plans.inputs import Inputs
 from demandflow.session import work_dir
 from demandflow.sources import curated_table
+from demandflow.sources.terms_table import merge_terms
 
 HORIZON = 42
 FOLDS = 4
@@ -42,9 +43,9 @@ def quarantine_invalid_reports(spark: SparkSession, data_dir: str, table_path: s
     return curated_table.read_quarantine(spark, path)
 
 
-def current_supply_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replenishment terms in force per store at the end of the history."""
-    return feeds.current_terms(Inputs(spark, data_dir).terms)
+def current_supply_terms(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
+    """Replenishment terms in force per store at the end of the history, merged into the table of current terms."""
+    return merge_terms(spark, Inputs(spark, data_dir).terms, table_path or work_dir(spark, "current-terms"))
 
 
 def latest_stock_positions(spark: SparkSession, data_dir: str) -> DataFrame:
