@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from demandflow.errors import InvalidArgumentError
 from demandflow.models.additive import AdditiveModel
 from demandflow.models.gbm import BoostedTrees
-from demandflow.models.grouped import future_dates
+from demandflow.models.grouped import GroupedModel, future_dates
 from demandflow.models.registry import available_models, build_model, register_series_function
 from demandflow.models.sarima import SeasonalArima
 from demandflow.operators import backtest, horizon, scenarios
@@ -144,10 +144,9 @@ def failures(panel: DataFrame, keys: Sequence[str], models: Sequence[str] = COMP
     found = []
     for name in models:
         model = build_model(name)
-        backtest.backtest_predictions(panel, model, folds, horizon_days, keys)
-        reasons = model.diagnostics()
-        if reasons is not None:
-            found.append(reasons.select(*keys, "fold", F.lit(name).alias("model"), "error"))
+        if isinstance(model, GroupedModel):  # the others fit all series at once
+            backtest.backtest_predictions(panel, model, folds, horizon_days, keys)
+            found.append(model.diagnostics().select(*keys, "fold", F.lit(name).alias("model"), "error"))
     if not found:
         return panel.select(*keys, F.lit(0).alias("fold"), F.lit("").alias("model"), F.lit("").alias("error")).limit(0)
     return reduce(DataFrame.unionByName, found)
