@@ -1,8 +1,9 @@
 """Find training documents that hold test items, also edited ones.
 
-An item's rarest runs of words are its seeds. A document with a seed is aligned
-with the item around that place (Smith and Waterman's local alignment), which
-tolerates changed, added and missing words. Items are few, so they go to the
+Every run of five words of an item is a seed, so that an edited copy is met at any
+run that the edits left whole. A document with a seed is aligned with the item
+around that place (Smith and Waterman's local alignment), which tolerates changed,
+added and missing words. Items are few, so they go to the
 documents, in blocks of bounded size; no document moves.
 """
 
@@ -21,8 +22,6 @@ from demandflow.llm.words import LETTERS, pieces, split_words, windows
 from demandflow.session import ship_package
 
 GRAM = 5
-#: In every stretch of so many word runs of an item the rarest is a seed.
-STRETCH = 4
 #: Alignment score, as a share of a perfect copy's, from which a document holds an item.
 SHARE = 0.5
 #: A copied part of so many words counts too, however long the item.
@@ -55,44 +54,18 @@ def align(items: np.ndarray, passages: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 class _Items:
-    """Word hashes of a block of test items, and all their word runs."""
+    """Word hashes of a block of test items, and all their word runs in order of their hashes."""
 
     def __init__(self, ids: list, texts: list[str]) -> None:
         self.ids = ids
         words = split_words(pa.array(texts, pa.string()), LETTERS)
         self.hashes, self.first = words.hashes, words.first
-        self.grams, at = windows(words, GRAM)
+        grams, at = windows(words, GRAM)
+        order = np.argsort(grams, kind="stable")
+        self.grams, at = grams[order], at[order]
         self.owner = np.searchsorted(words.first, at, side="right") - 1
         self.place = at - words.first[self.owner]
 
-    def seeds(self, counts: dict[int, int]) -> None:
-        """Keep of every stretch of an item the run that is rarest in the corpus."""
-        n = np.array([counts.get(int(g), 0) for g in self.grams.view(np.int64)], np.int64)
-        order = np.lexsort((self.grams, n, self.place // STRETCH, self.owner))
-        stretch = np.stack([self.owner, self.place // STRETCH])[:, order]
-        rarest = order[np.flatnonzero(np.concatenate([[True], (stretch[:, 1:] != stretch[:, :-1]).any(0)]))] if len(order) else order
-        rarest = rarest[np.argsort(self.grams[rarest], kind="stable")]
-        self.grams, self.owner, self.place = self.grams[rarest], self.owner[rarest], self.place[rarest]
-
-
-def _corpus_counts(docs: DataFrame, items: _Items) -> dict[int, int]:
-    """How often each word run of the items occurs in all documents."""
-    wanted = np.unique(items.grams)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(wanted) + 1, np.int64)
-        for piece in (p for b in batches for p in pieces(b)):
-            grams, _ = windows(split_words(piece.column("text"), LETTERS), GRAM)
-            at = np.searchsorted(wanted, grams)
-            hit = at < len(wanted)
-            hit[hit] = wanted[at[hit]] == grams[hit]
-            total += np.bincount(at[hit], minlength=len(total))
-        some = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(wanted[some].view(np.int64)), pa.array(total[some])], ["gram", "n"])
-
-    rows = docs.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    return {r["gram"]: r["n"] for r in rows.collect()}
-
 
 def _candidates(items: _Items, texts: pa.Array) -> tuple[np.ndarray, ...]:
     """Pairs of text and item with a common seed, one for each stretch of text: text, item, first and last word."""
@@ -132,14 +105,14 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Returns doc_id, item_id, score (share of a perfect copy's alignment score)
     and end_word (where the best copy ends), one row for each pair. Clean
-    documents have no row. Null texts are empty. An item of fewer than five words
-    cannot be told from chance and matches nothing.
+    documents have no row. Null texts are empty. A copy is found if it holds five
+    words in a row of the item unchanged; an item of fewer words cannot be told
+    from chance and matches nothing.
     """
     ship_package(docs.sparkSession)
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, item_id string, score double, end_word long"
     found = docs.sparkSession.createDataFrame([], schema)
     for items in _blocks(benchmark):
-        items.seeds(_corpus_counts(docs, items))
         found = found.unionByName(docs.select("doc_id", "text").mapInArrow(_finder(items), schema))
     best = found.groupBy("doc_id", "item_id").agg(F.max(F.struct("score", "end_word")).alias("best"))
     return best.select("doc_id", F.col("item_id").cast(benchmark.schema["item_id"].dataType).alias("item_id"), "best.*")

@@ -90,6 +90,16 @@ def test_leaked_items(make_docs, spark):
     assert leaked_items(docs, bench.limit(0)).collect() == []
 
 
+def test_leaked_items_with_a_changed_word_every_few_words(make_docs, spark):
+    rng = random.Random(4)
+    text = lambda n: [f"w{rng.randrange(3000)}" for _ in range(n)]
+    items = [text(n) for n in (20, 30, 40, 60)]
+    copies = [(i, [f"new{k}" if k % every == every - 1 else w for k, w in enumerate(item)]) for i, item in enumerate(items) for every in (6, 7, 8)]
+    docs = make_docs([(k, " ".join([*text(50), *words, *text(50)])) for k, (_, words) in enumerate(copies)])
+    bench = spark.createDataFrame(list(enumerate(map(" ".join, items))), "item_id int, text string")
+    assert {(r.doc_id, r.item_id) for r in leaked_items(docs, bench).collect()} == {(k, i) for k, (i, _) in enumerate(copies)}
+
+
 def test_alignment_equals_plain_dynamic_programming():
     rng = np.random.default_rng(1)
     a, b = rng.integers(2, 6, (20, 9)).astype(np.uint64), rng.integers(2, 6, (20, 14)).astype(np.uint64)
