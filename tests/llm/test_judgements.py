@@ -54,6 +54,21 @@ def test_licences(make_docs):
     assert len(scan_licences(make_docs(rows)).collect()) == len(rows)
 
 
+def test_licences_that_differ_in_one_word(make_docs):
+    want = {
+        "Licensed under CC BY 4.0": "cc-by", "Licensed under CC BY-NC 4.0": "cc-by,cc-by-nc", "Licensed under CC BY-NC 3.0.": "cc-by,cc-by-nc",
+        "Licensed under CC BY-NC-SA 4.0": "cc-by,cc-by-nc-sa", "licensed under cc by-nc-nd": "cc-by,cc-by-nc-nd", "Text: CC BY-SA 4.0": "cc-by,cc-by-sa",
+        "Licensed under CC BY 4.0, not CC BY-NC 4.0": "cc-by,cc-by-nc",
+        "It is shorter than the MIT license.": "", "Released under the MIT license": "mit", "Released under an MIT license": "mit",
+        "Use it under the terms and conditions of the MIT license": "mit",
+        "Licensed under the Apache License, Version 2.0": "apache", "Licensed under the Example License, Version 2.0": "",
+        "subject to the terms of the Example Public License": "", "subject to the terms of the Mozilla Public License": "mozilla",
+    }
+    docs = make_docs([(i, f"{'word ' * (i * 9)}{t} {'word ' * i}") for i, t in enumerate(want)])
+    got = {r.doc_id: r.labels for r in scan_licences(docs).collect()}
+    assert {t: got[i] for i, t in enumerate(want)} == want
+
+
 def test_urls(spark):
     urls = [
         "http://A.example.ORG/es/1?x", "https://example.org/en/12", "https://example.org/en/2#t", "x://b.com/de/1", "x://b.com/fr/", "x://b.com",
