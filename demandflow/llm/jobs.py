@@ -58,5 +58,5 @@ def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def find_near_copied_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document with the lines that repeat an earlier line but for one word."""
+    """Every document with the lines that repeat an earlier line but for one word, or one character if short."""
     return line_copies.near_copied_lines(read_table(spark, data_dir, "documents"))

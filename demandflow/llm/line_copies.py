@@ -1,6 +1,7 @@
-"""Drop lines that equal an earlier line but for one word.
+"""Drop lines that equal an earlier line but for one word, or one character if they are short.
 
-Two lines within one word of each other (changed, added or left out) become equal
+A line of few words, as any line in a script without blanks, is taken as a sequence
+of characters, and all that is said of words here holds for its characters. Two lines within one word of each other (changed, added or left out) become equal
 when the right word is left out. So every line stands under the hashes of all
 its versions without one word, and lines under the same hash are compared. Lines
 whose halves occur in no other line cannot have such a partner and emit nothing.
@@ -9,6 +10,7 @@ whose halves occur in no other line cannot have such a partner and emit nothing.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,12 +24,41 @@ from demandflow.llm.tables import scratch, written
 from demandflow.llm.words import PIECE_BYTES, VERBATIM, Words, between, mix, pieces, runs, split_words, without_each
 from demandflow.session import ship_package
 
-#: Lines with fewer words count as copies only if they are equal.
+#: Lines with fewer words are compared by characters.
 MIN_WORDS = 5
-
-
-def _lines(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
-    """Words with ``first`` by line instead of by text, the text of each line, and its number there."""
+#: Of those, lines with fewer characters count as copies only if they are equal: one character makes another word.
+MIN_CHARS = 10
+
+
+class Lines(NamedTuple):
+    """Lines of several texts: ``hashes[first[i]:first[i + 1]]`` are the words of line ``i``, or its characters if it is short."""
+
+    hashes: np.ndarray
+    first: np.ndarray
+    #: Whether a line is long enough for near copies.
+    near: np.ndarray
+    #: The text of each line, and its number there.
+    owner: np.ndarray
+    number: np.ndarray
+
+
+def _characters(words: Words, chosen: np.ndarray, follows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the characters of the chosen words, with a blank before each that follows another, and how many each word has."""
+    begin = words.start[chosen] - follows
+    size = words.end[chosen] - begin
+    word = np.repeat(np.arange(len(chosen)), size)
+    at = np.arange(len(word)) + np.repeat(begin - np.cumsum(size) + size, size)
+    leads = (words.data[at] & 0xC0) != 0x80
+    at, word = at[leads], word[leads]
+    lead = words.data[at]
+    code = np.where(at < words.start[chosen][word], 0x20, lead).astype(np.uint64)
+    for k, least in enumerate((0xC0, 0xE0, 0xF0), 1):
+        more = lead >= least
+        code[more] |= words.data[at[more] + k].astype(np.uint64) << np.uint64(8 * k)
+    return mix(code + np.uint64(1)), np.bincount(word, minlength=len(chosen))
+
+
+def _lines(texts: pa.Array) -> Lines:
     words = split_words(texts, VERBATIM)
     breaks = np.flatnonzero(words.data == 10)
     # A line begins with its text or after a line end; positions count words before it.
@@ -38,17 +69,32 @@ def _lines(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
     owner = owner[order]
     begin = np.concatenate([words.first[:-1], at_break])[order]
     number = np.arange(len(owner)) - np.searchsorted(owner, owner)
-    return words._replace(first=np.append(begin, len(words.hashes))), owner, number
-
-
-def _halves(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    first = np.append(begin, len(words.hashes))
+    size = np.diff(first)
+    short = size < MIN_WORDS
+    line = np.repeat(np.arange(len(size)), size)
+    few = short[line]
+    chosen = np.flatnonzero(few)
+    characters, n = _characters(words, chosen, chosen > first[line[chosen]])
+    # Every word of a short line gives way to its characters.
+    units = np.ones(len(line), np.int64)
+    units[chosen] = n
+    ends = np.append(0, np.cumsum(units))
+    hashes = np.empty(ends[-1], np.uint64)
+    by_character = np.repeat(few, units)
+    hashes[by_character], hashes[~by_character] = characters, words.hashes[~few]
+    first = ends[first]
+    return Lines(hashes, first, ~short | (np.diff(first) >= MIN_CHARS), owner, number)
+
+
+def _halves(words: Lines) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Hashes of each long line's beginning and end; the line of each, its length, and whether it is an end.
 
     Of two lines within one word of each other, one half has no change. Its length is half the
     shorter line's, which may be this line's length or one less.
     """
     size = np.diff(words.first)
-    long = np.flatnonzero(size >= MIN_WORDS)
+    long = np.flatnonzero(words.near)
     even = long[size[long] % 2 == 0]
     part = between(words.hashes)
     line = np.concatenate([long, long, even, even])
@@ -59,14 +105,15 @@ def _halves(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarra
     return keys, line, half, is_end
 
 
-def _contents(words: Words) -> np.ndarray:
+def _contents(words: Lines) -> np.ndarray:
     return mix(between(words.hashes)(words.first[:-1], words.first[1:])).view(np.int64)
 
 
 def _line_finder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Every line as hashes: of its content, and of its halves if it is long enough for near copies."""
     for piece in (p for b in batches for p in pieces(b)):
-        words, owner, number = _lines(piece.column("text"))
+        words = _lines(piece.column("text"))
+        owner, number = words.owner, words.number
         keys, line, _, _ = _halves(words)
         ends = np.cumsum(np.bincount(line, minlength=len(owner)))
         halves = pa.ListArray.from_arrays(
@@ -90,7 +137,7 @@ def _word_finder(repeated: Callable[[], RepeatedKeys]) -> Callable[[Iterator[pa.
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in (p for b in batches for p in pieces(b)):
-            words = _lines(piece.column("text"))[0]
+            words = _lines(piece.column("text"))
             keys, line, half, is_end = _halves(words)
             size = np.diff(words.first)
             shared = repeated()(keys)
@@ -138,7 +185,8 @@ def near_copied_lines(docs: DataFrame) -> DataFrame:
     """One row per document (doc_id, text) with the lines that an earlier line makes needless.
 
     A line is dropped if an earlier one, by doc_id and then place, has the same
-    words, or differs in one word and both have at least five. Returns doc_id,
+    words, or differs in one word and both have at least five, or differs in one
+    character and both have fewer words but at least ten characters. Returns doc_id,
     n_lines, n_dropped and dropped (line numbers from 0). Lines without words
     are never dropped. Null counts as empty, which is one line without words;
     of repeated rows one counts as the earlier. Other columns are ignored.

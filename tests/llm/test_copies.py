@@ -127,6 +127,34 @@ def test_near_copied_lines(make_docs):
     assert all(r.n_lines == len((t or "").split("\n")) for (i, t), r in ((row, got[row[0]]) for row in rows))
 
 
+def test_near_copied_short_lines(make_docs):
+    rng = random.Random(8)
+    lines = ["Subscribe to our newsletter", "Subscribe to our newsleter", "Subscribe  to our\tnewsletter", "今天的天气非常好我们去公园", "今天的天气非常坏我们去公园", "page 1", "page 2", "aaaaaaaaaa", "aaaaaaaaa"]
+    for _ in range(60):
+        line = list(rng.choice(["naïve Straße 𝄞 übung", "read more here", "données privées", "一二三四五六七八九十百千", "abababab abab"]))
+        for _ in range(rng.randrange(4)):
+            at = rng.randrange(len(line))
+            line[at : at + rng.randrange(2)] = rng.choice(["", "é", "b", "二", " ", "𝄞"])
+        lines.append("".join(line))
+
+    def near(a, b):
+        if a == b:
+            return True
+        if min(len(a), len(b)) < 10 or max(a.count(" "), b.count(" ")) > 3:
+            return False
+        if len(a) == len(b):
+            return sum(x != y for x, y in zip(a, b, strict=True)) == 1
+        a, b = sorted((a, b), key=len)
+        return any(b[:i] + b[i + 1 :] == a for i in range(len(b)))
+
+    plain = [" ".join(WORDS.findall(t)) for t in lines]
+    want = [k for k, t in enumerate(plain) if t and any(near(t, s) for s in plain[:k])]
+    assert {1, 2, 4} <= set(want) and not {6, 8} & set(want)
+    docs = make_docs([(0, "\n".join(lines[:30])), (1, "\n".join(lines[30:]))])
+    got = {r.doc_id: r.dropped for r in near_copied_lines(docs).collect()}
+    assert got[0] + [k + 30 for k in got[1]] == want
+
+
 @pytest.mark.parametrize("find", [exact_copies, near_copies, remove_passages, near_copied_lines, drop_exact_copies, drop_near_copies])
 def test_empty_table(make_docs, find):
     assert find(make_docs([])).collect() == []
