@@ -67,15 +67,16 @@ def split_by_key(rows: DataFrame, column: str, keys: DataFrame) -> tuple[DataFra
 
     Few rows of the first part are there in vain, so only it needs a join.
     """
-    held, n_words = repeat_filter(keys.select(F.xxhash64(column).alias("key")), times=1)
-    marked = mark_repeated(rows.withColumn("key", F.xxhash64(column)), held, n_words)
-    return tuple(marked.filter(F.col("repeated") == there).select(*rows.columns) for there in (True, False))
+    held = repeat_filter(keys.select(F.xxhash64(column).alias("key")), times=1)
+    whole = F.struct(*[F.col(f"`{c}`") for c in rows.columns]).alias("row")
+    marked = mark_repeated(rows.select(whole, F.xxhash64(F.col(f"`{column}`")).alias("key")), *held)
+    return tuple(marked.filter(F.col("repeated") == there).select("row.*") for there in (True, False))
 
 
 def without_ids(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """The documents whose doc_id is not in ``dropped`` (a written table); those without an id stay."""
     some, rest = split_by_key(docs, "doc_id", dropped)
-    return rest.unionByName(some.join(dropped, "doc_id", "left_anti").select(*docs.columns))
+    return rest.union(some.join(dropped, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns]))
 
 
 def _best() -> Column:

@@ -133,8 +133,10 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     """The documents that the mix takes, with ``taken`` and ``positions`` from ``mix_sources``, in training order.
 
     Rows with equal doc_id are one document here, so ids should be unique; rows without an id are left out.
+    Documents that have a column of one of these names keep it, and the mix's is led by ``mix_``.
     """
+    names = {c: f"mix_{c}" if c in docs.columns else c for c in ("taken", "positions")}
     chosen = mix_sources(docs).filter("taken > 0").select("doc_id", "taken", "positions").dropDuplicates(["doc_id"])
-    chosen = written(chosen, "mixed")
+    chosen = written(chosen.withColumnsRenamed(names), "mixed")
     some, _ = split_by_key(docs, "doc_id", chosen)
-    return some.join(chosen, "doc_id").orderBy(F.element_at("positions", 1), "doc_id")
+    return some.join(chosen, "doc_id").orderBy(F.element_at(names["positions"], 1), "doc_id")

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandflow.llm.components import components
-from demandflow.llm.exact_copies import split_by_key, without_ids
+from demandflow.llm.exact_copies import mark_repeated, repeat_filter, split_by_key, without_ids
 from demandflow.llm.tables import groups_of, scratch, written
 from demandflow.llm.words import VERBATIM, mix, pieces, split_words, windows
 from demandflow.session import ship_package
@@ -154,6 +154,39 @@ def near_copies(docs: DataFrame, similarity: float = SIMILARITY, block: int = BL
     are ignored; an empty table gives none.
     """
     ship_package(docs.sparkSession)
+    with scratch(docs.sparkSession):
+        members, classes = _classes(docs, similarity, block)
+    columns = ["doc_id", "class_id", "class_size", "n_links"]
+    alone = {"class_id": F.col("doc_id"), "class_size": F.lit(1).cast("long"), "n_links": F.lit(0).cast("long")}
+    joined = members.filter("root is not null").join(classes, "root").select(*columns)
+    return members.filter("root is null").select("doc_id").withColumns(alone).unionByName(joined)
+
+
+def _distinct(worded: DataFrame) -> DataFrame:
+    """One row (text_row, weight, content, bands) for each set of runs; only those that several texts may have are shuffled."""
+    keys = worded.select(F.xxhash64("content").alias("key"))
+    marked = mark_repeated(worded.select("id", "content", "bands", F.xxhash64("content").alias("key")), *repeat_filter(keys))
+    once = marked.filter("not repeated").select(F.col("id").alias("text_row"), F.lit(1).cast("long").alias("weight"), "content", "bands")
+    # Equal sets have equal bands, so any row's will do.
+    first = F.min("id").alias("text_row"), F.count(F.lit(1)).alias("weight"), F.first("bands").alias("bands")
+    return once.unionByName(marked.filter("repeated").groupBy("content").agg(*first))
+
+
+def _placed(worded: DataFrame, texts: DataFrame, linked: DataFrame) -> DataFrame:
+    """All documents (doc_id, root, n_links); root is null for those that have neither copies nor links."""
+    some, rest = split_by_key(texts.select("text_row", "weight", "content"), "text_row", linked.select("text_row"))
+    known = some.join(linked, "text_row", "left").unionByName(rest.filter("weight > 1"), allowMissingColumns=True)
+    known = written(
+        known.filter("weight > 1 or links is not null")
+        .select("content", F.coalesce("root", "text_row").alias("root"), (F.coalesce("links", F.lit(0)) + F.col("weight") - 1).alias("n_links")),
+        "text-classes",
+    )
+    some, rest = split_by_key(worded.select("doc_id", "content"), "content", known.select("content"))
+    return some.join(known, "content", "left").select("doc_id", "root", "n_links").unionByName(rest.select("doc_id"), allowMissingColumns=True)
+
+
+def _classes(docs: DataFrame, similarity: float, block: int) -> tuple[DataFrame, DataFrame]:
+    """All documents with the root of their class and their links, and the classes by root."""
     bands, rows = bands_for(similarity)
     kind = docs.schema["doc_id"].dataType.simpleString()
     signed = written(
@@ -161,28 +194,30 @@ def near_copies(docs: DataFrame, similarity: float = SIMILARITY, block: int = BL
         .mapInArrow(_signer(bands, rows), f"id long, doc_id {kind}, content binary, bands array<long>, runs binary"),
         "run-sets",
     )
-    worded, empty = signed.filter("content is not null"), signed.filter("content is null")
-    texts = written(worded.groupBy("content").agg(F.min("id").alias("text_row"), F.count(F.lit(1)).alias("weight")), "distinct-texts")
+    worded = signed.filter("content is not null")
+    texts = written(_distinct(worded), "distinct-texts")
 
-    placed = (
-        worded.select(F.col("id").alias("text_row"), "bands").join(texts.select("text_row", "weight"), "text_row")
-        .select("text_row", "weight", F.posexplode("bands").alias("band", "value")).withColumn("bucket", F.xxhash64("band", "value"))
+    placed = texts.select("text_row", "weight", F.posexplode("bands").alias("band", "value")).select(
+        "text_row", "weight", "band", F.xxhash64("band", "value").alias("bucket")
     )
     buckets = (
-        placed.groupBy("band", "bucket").agg(F.count(F.lit(1)).alias("texts"), F.expr("bit_xor(xxhash64(text_row))").alias("members"))
+        placed.groupBy("bucket")
+        .agg(F.count(F.lit(1)).alias("texts"), F.expr("bit_xor(xxhash64(text_row))").alias("members"), F.min("band").alias("band"))
         .filter("texts > 1")
         # Bands that bring the same texts together need one comparison, in the first of them.
         .groupBy("members", "texts").agg(F.min_by("bucket", "band").alias("bucket"))
-        .withColumn("blocks", F.ceil(F.col("texts") / block).cast("int"))
+        .select("bucket", F.ceil(F.col("texts") / block).cast("int").alias("blocks"))
     )
+    buckets = written(buckets, "band-buckets")
+    # Most texts meet no other, so their bands stay where they are.
+    meeting, _ = split_by_key(placed, "bucket", buckets.select("bucket"))
     mine = F.pmod(F.xxhash64("text_row"), F.col("blocks")).cast("int")
     cells = (
-        placed.join(written(buckets.select("bucket", "blocks"), "band-buckets"), "bucket")
+        meeting.join(buckets, "bucket")
         .select("text_row", "weight", "band", "bucket", mine.alias("side"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
         .select("text_row", "weight", "band", "side", F.xxhash64("bucket", F.least("side", "other"), F.greatest("side", "other")).alias("cell"))
     )
     cells = written(cells, "band-cells")
-    # Most texts meet no other; their sets stay where they are.
     sets, _ = split_by_key(worded.select(F.col("id").alias("text_row"), "bands", "runs"), "text_row", cells.select("text_row"))
     found = written(
         cells.join(sets, "text_row")
@@ -192,15 +227,12 @@ def near_copies(docs: DataFrame, similarity: float = SIMILARITY, block: int = BL
     )
     roots = components(found.filter("text_row > root").select(F.col("text_row").alias("high"), F.col("root").alias("low")).distinct())
     links = found.groupBy("text_row").agg(F.sum("links").alias("links"))
-    known = written(
-        texts.join(links, "text_row", "left").join(roots.withColumnRenamed("node", "text_row"), "text_row", "left")
-        .select("content", F.coalesce("root", "text_row").alias("root"), (F.coalesce("links", F.lit(0)) + F.col("weight") - 1).alias("n_links")),
-        "text-classes",
-    )
-    members = written(worded.select("doc_id", "content").join(known, "content").select("doc_id", "root", "n_links"), "class-members")
-    classes = written(members.groupBy("root").agg(F.min("doc_id").alias("class_id"), F.count(F.lit(1)).alias("class_size")), "classes")
-    alone = empty.select("doc_id", F.col("doc_id").alias("class_id"), F.lit(1).cast("long").alias("class_size"), F.lit(0).cast("long").alias("n_links"))
-    return members.join(classes, "root").select("doc_id", "class_id", "class_size", "n_links").unionByName(alone)
+    linked = written(links.join(roots.withColumnRenamed("node", "text_row"), "text_row", "left"), "linked-texts")
+    # Texts without words have no links.
+    wordless = signed.filter("content is null").select("doc_id")
+    members = written(_placed(worded, texts, linked).unionByName(wordless, allowMissingColumns=True), "class-members", keep=True)
+    classes = members.filter("root is not null").groupBy("root").agg(F.min("doc_id").alias("class_id"), F.count(F.lit(1)).alias("class_size"))
+    return members, written(classes, "classes", keep=True)
 
 
 def drop_near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -208,7 +240,5 @@ def drop_near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFra
 
     Rows with equal doc_id are one document; those without one stay.
     """
-    with scratch(docs.sparkSession):
-        dropped = near_copies(docs, similarity).filter("doc_id <> class_id").select("doc_id").distinct()
-        dropped = written(dropped, "near-copies", keep=True)
+    dropped = written(near_copies(docs, similarity).filter("doc_id <> class_id").select("doc_id").distinct(), "near-copies")
     return without_ids(docs, dropped)
