@@ -49,6 +49,19 @@ def series_policies(stats: DataFrame, keys: Sequence[str] = ("store",), service_
     )
 
 
+def size_by_terms(rows: DataFrame) -> DataFrame:
+    """Add the policy columns to rows carrying demand statistics and valid supply terms."""
+    return size_policy(
+        rows,
+        service_level=F.col("service_level"),
+        lead_time=F.col("lead_time_days"),
+        lead_time_std=F.col("lead_time_std"),
+        ordering_cost=F.col("ordering_cost"),
+        holding_cost=F.col("holding_cost"),
+        z=normal_quantile(F.col("service_level")),
+    )
+
+
 def terms_policies(stats: DataFrame, terms: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Policies from each store's own current terms; defaults where a store has none.
 
@@ -64,16 +77,7 @@ def terms_policies(stats: DataFrame, terms: DataFrame) -> tuple[DataFrame, DataF
     )
     rejected = joined.filter(~F.col("_valid")).drop("_valid")
     good = joined.filter(F.col("_valid")).drop("_valid")
-    sized = size_policy(
-        good,
-        service_level=F.col("service_level"),
-        lead_time=F.col("lead_time_days"),
-        lead_time_std=F.col("lead_time_std"),
-        ordering_cost=F.col("ordering_cost"),
-        holding_cost=F.col("holding_cost"),
-        z=normal_quantile(F.col("service_level")),
-    )
-    policies = sized.select(
+    policies = size_by_terms(good).select(
         "store", "avg_daily_demand", "demand_std", "lead_time_days", "lead_time_std", "service_level",
         "safety_stock", "reorder_point", "order_quantity", "overstock_threshold",
     )

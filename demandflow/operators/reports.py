@@ -126,9 +126,8 @@ def approx_distinct_stores_daily(valid: DataFrame, rsd: float = 0.01) -> DataFra
 
 
 def normalized_store_type(master: DataFrame) -> DataFrame:
-    """Store format trimmed and lower-cased; missing values become ``unknown``."""
-    t = F.lower(F.trim(F.col("StoreType")))
-    return master.select(F.col("Store").alias("store"), F.when(t.isNull() | (t == ""), "unknown").otherwise(t).alias("store_type"))
+    """Store format trimmed and lower-cased; a missing value becomes ``unknown``."""
+    return master.select(F.col("Store").alias("store"), F.coalesce(F.lower(F.trim(F.col("StoreType"))), F.lit("unknown")).alias("store_type"))
 
 
 def accuracy_by_store_type(predictions: DataFrame, master: DataFrame) -> DataFrame:

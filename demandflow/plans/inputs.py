@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from demandflow.operators import curate, series
 from demandflow.sources.raw import read_raw
+from demandflow.sources.schemas import CURATED_COLUMNS
+from demandflow.sources.series_table import fingerprint, has_table, write_series_table
 
 
 class Inputs:
@@ -48,12 +50,21 @@ class Inputs:
 
     @property
     def curated(self) -> DataFrame:
-        return curate.curate_sales(self.reports, self.master)
+        """The curated table, bucketed by store.
+
+        The first job that needs it curates the feed; later ones read the table, for as long as the
+        files of the feed and the store dimension stay the same.
+        """
+        reports, master = self.reports, self.master
+        table = f"curated_sales_{fingerprint(reports)}_{fingerprint(master)}"
+        if not has_table(self.spark, table):
+            write_series_table(curate.curate_sales(reports, master), table)
+        return self.spark.table(table).select(*CURATED_COLUMNS)
 
     @property
     def sales(self) -> DataFrame:
-        """Curated rows without the store attributes, for jobs that never read them."""
-        return curate.curate_sales(self.reports, None)
+        """Curated rows for jobs that never read the store attributes."""
+        return self.curated
 
     @property
     def panel(self) -> DataFrame:

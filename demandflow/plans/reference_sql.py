@@ -312,7 +312,7 @@ FROM ({' UNION ALL '.join(_SEASON_SCORES)})
 """
 
 STORE_TYPE_ACCURACY = _with(backtest_steps("panel", ["store"])) + f"""
-SELECT coalesce(nullif(lower(trim(m.StoreType)), ''), 'unknown') AS store_type, count(DISTINCT p.store) AS n_stores,
+SELECT coalesce(lower(trim(m.StoreType)), 'unknown') AS store_type, count(DISTINCT p.store) AS n_stores,
        {METRIC_SELECT}
 FROM bt_pred p LEFT JOIN store_master m ON m.Store = p.store
 GROUP BY 1
@@ -561,3 +561,35 @@ SELECT store, 'seasonal_naive' AS model, count(*) AS n,
        avg(yhat_upper - yhat_lower) AS mean_width
 FROM bt_pred GROUP BY store
 """
+
+STATUS_HISTORY = _with(f"""moments AS (
+    SELECT DISTINCT position_id, Store AS store, counted_at, on_hand FROM stock_positions WHERE on_hand >= 0
+),
+demand AS (
+    SELECT m.position_id, avg(s.sales) AS mu, coalesce(stddev_samp(s.sales), 0) AS sd
+    FROM moments m JOIN curated s ON s.store = m.store AND s.sales > 0
+         AND s.ds BETWEEN CAST(m.counted_at AS DATE) - 90 AND CAST(m.counted_at AS DATE) - 1
+    GROUP BY m.position_id
+),
+in_force AS (
+    SELECT m.*, d.mu, d.sd, coalesce(t.lead_time_days, 7.0) AS lead, coalesce(t.lead_time_std, 0.0) AS lead_std,
+           coalesce(t.service_level, 0.95) AS sl, coalesce(t.ordering_cost, 50.0) AS oc, coalesce(t.holding_cost, 1.0) AS hc
+    FROM moments m JOIN demand d USING (position_id)
+    LEFT JOIN supply_terms t ON t.Store = m.store AND t.effective_at <= m.counted_at
+    QUALIFY row_number() OVER (PARTITION BY m.position_id ORDER BY t.effective_at DESC NULLS LAST, t.recorded_at DESC, t.terms_id DESC) = 1
+),
+sized AS (
+    SELECT *, mu * lead + {normal_quantile_sql('sl')} * sqrt(lead * sd * sd + mu * mu * lead_std * lead_std) AS reorder_point,
+           sqrt(2 * 365 * mu * oc / hc) AS order_quantity
+    FROM in_force WHERE lead > 0 AND lead_std >= 0 AND sl >= 0.5 AND sl < 1 AND oc >= 0 AND hc > 0
+),
+judged AS (
+    SELECT *, reorder_point + 2 * order_quantity AS overstock_threshold,
+           CASE WHEN on_hand = 0 THEN 'stockout' WHEN on_hand <= reorder_point THEN 'at_risk'
+                WHEN on_hand > reorder_point + 2 * order_quantity THEN 'overstock' ELSE 'healthy' END AS status
+    FROM sized
+)""") + """
+SELECT position_id, store, counted_at, on_hand, reorder_point, overstock_threshold, status,
+       lag(status) OVER w AS previous_status, coalesce(lag(status) OVER w <> status, false) AS changed
+FROM judged WINDOW w AS (PARTITION BY store ORDER BY counted_at, position_id)
+"""
