@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandflow.errors import InvalidArgumentError
+from demandflow.session import ensure_checkpoint_dir
 
 FORECAST_COLUMNS = ["model", "step", "ds", "yhat", "yhat_lower", "yhat_upper"]
 
@@ -32,6 +33,13 @@ def forecast_frame(df: DataFrame, keys: Sequence[str], model: str) -> DataFrame:
     )
 
 
+def no_forecast(train: DataFrame, keys: Sequence[str], model: str) -> DataFrame:
+    """A forecast without rows."""
+    nothing = F.lit(None)
+    rows = train.limit(0).select(*keys, *[nothing.alias(c) for c in FORECAST_COLUMNS if c != "model"])
+    return forecast_frame(rows, keys, model)
+
+
 class ForecastModel:
     """A model forecasts all series of a training panel ``(keys..., ds, y, regressors...)``."""
 
@@ -42,6 +50,27 @@ class ForecastModel:
     def forecast(self, train: DataFrame, keys: Sequence[str], horizon: int, future: DataFrame | None = None) -> DataFrame:
         raise NotImplementedError
 
+    #: Why a series may have no forecast, for models that fit all series at once.
+    needs = "no forecast could be made"
+
+    def forecast_all(self, train: DataFrame, keys: Sequence[str], horizon: int, future: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+        """Fit once; returns the forecasts and the series without one (keys..., error), each with the reason.
+
+        A model that breaks down leaves all its series without a forecast, and others compared with it go on.
+        """
+        keys, error = list(keys), self.needs
+        ensure_checkpoint_dir(train.sparkSession)
+        try:
+            found = self.forecast(train, keys, horizon, future).checkpoint()
+        except InvalidArgumentError:
+            raise
+        except Exception as err:
+            error = f"{type(err).__name__}: {err}"[:500]
+            found = no_forecast(train, keys, self.name)
+        series = train.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+        missing = series.join(found.select(*keys).distinct(), keys, "left_anti") if keys else series.filter(F.lit(found.isEmpty()))
+        return found, missing.select(*keys, F.lit(error).alias("error"))
+
     def diagnostics(self) -> DataFrame | None:
         """Series the last call could not fit, when the model reports them."""
         return None

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from demandflow.models.base import ForecastModel, check_horizon, forecast_frame
-from demandflow.session import ship_package
+from demandflow.session import ensure_checkpoint_dir, ship_package
 
 FitFunction = Callable[[pd.DataFrame, pd.DataFrame | None, int], pd.DataFrame]
 
@@ -120,6 +120,11 @@ class GroupedModel(ForecastModel):
         self._last = result.filter(F.col("error").isNotNull()).select(*keys, "error")
         return forecast_frame(result.filter(F.col("error").isNull()), keys, self.name)
 
+    def forecast_all(self, train: DataFrame, keys: Sequence[str], horizon: int, future: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+        ensure_checkpoint_dir(train.sparkSession)
+        fitted = self._run(train, keys, horizon, future).checkpoint()
+        return forecast_frame(fitted.filter("error is null"), keys, self.name), fitted.filter("error is not null").select(*keys, "error")
+
     def diagnostics(self) -> DataFrame | None:
         return self._last
 

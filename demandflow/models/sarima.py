@@ -35,25 +35,33 @@ def _lag_polynomial(coefs: np.ndarray, lag: int) -> np.ndarray:
     return out
 
 
-def _polynomials(params: np.ndarray, order: Order, seasonal: Order, s: int) -> tuple[np.ndarray, np.ndarray]:
-    """Autoregressive and moving-average polynomials in the lag operator."""
+def _parts(params: np.ndarray, order: Order, seasonal: Order, s: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The autoregressive polynomial in the lag operator, and the daily and seasonal moving-average coefficients."""
     phi, sphi, theta, stheta = np.split(params, np.cumsum([order[0], seasonal[0], order[2]]))
-    return (np.convolve(_lag_polynomial(-phi, 1), _lag_polynomial(-sphi, s)),
-            np.convolve(_lag_polynomial(theta, 1), _lag_polynomial(stheta, s)))
+    return np.convolve(_lag_polynomial(-phi, 1), _lag_polynomial(-sphi, s)), theta, stheta
 
 
-def _residuals(w: np.ndarray, ar: np.ndarray, ma: np.ndarray) -> np.ndarray:
+def _divided(z: np.ndarray, coefs: np.ndarray, lag: int) -> np.ndarray:
+    """The series e with ``e_t + coefs[0] e_(t-lag) + coefs[1] e_(t-2 lag) + ... = z_t``, values before the first being 0.
+
+    A polynomial times its mirror image has even powers only. So both sides are filtered with the mirror
+    image, which doubles the lags, until they exceed the series: a few passes over whole arrays in place of a loop over days.
+    """
+    p, z = [1.0, *coefs.tolist()], z.copy()
+    while lag < len(z) and max(map(abs, p[1:]), default=0.0) > 1e-18:
+        # Of the mirror image's terms, those at odd places change sign.
+        terms = [(k * lag, -c if k % 2 else c) for k, c in enumerate(p) if k and k * lag < len(z)]
+        shifted = [c * z[:-back] for back, c in terms]
+        for (back, _), part in zip(terms, shifted, strict=True):
+            z[back:] += part
+        p = [-p[1] * p[1]] if len(p) == 2 else np.convolve(p, [-c if k % 2 else c for k, c in enumerate(p)])[2::2].tolist()
+        p, lag = [1.0, *p], 2 * lag
+    return z
+
+
+def _residuals(w: np.ndarray, ar: np.ndarray, theta: np.ndarray, stheta: np.ndarray, s: int) -> np.ndarray:
     """Residuals from the first row with all its lags on; earlier shocks count as 0."""
-    start = len(ar) - 1
-    z = np.convolve(w, ar)[start:len(w)].tolist()
-    lags = [(int(k), float(ma[k])) for k in np.flatnonzero(ma) if k]
-    pad = len(ma) - 1
-    e = [0.0] * pad
-    for i, value in enumerate(z, start=pad):
-        for k, c in lags:
-            value -= c * e[i - k]
-        e.append(value)
-    return np.asarray(e[pad:])
+    return _divided(_divided(np.convolve(w, ar)[len(ar) - 1:len(w)], stheta, s), theta, 1)
 
 
 def _lagged(x: np.ndarray, lags: Sequence[int], start: int) -> np.ndarray:
@@ -116,7 +124,7 @@ def fit_coefficients(y: np.ndarray, x: np.ndarray, order: Order = (1, 1, 1), sea
     if not len(guess) + len(effect):
         return np.zeros(0)
     return _least_squares(
-        lambda p: _residuals(w - dx @ p[n:], *_polynomials(p[:n], order, seasonal, s)),
+        lambda p: _residuals(w - dx @ p[n:], *_parts(p[:n], order, seasonal, s), s),
         [np.append(share * guess, effect) for share in (1.0, 0.5, 0.0)],
     )
 
@@ -131,10 +139,11 @@ def fit_forecast(history: pd.DataFrame, future: pd.DataFrame | None, horizon: in
     y, x = history["y"].to_numpy(dtype=float), history[list(regressors)].to_numpy(dtype=float)
     params = fit_coefficients(y, x, order, seasonal_order, season)
     n = len(params) - x.shape[1]
-    ar, ma = _polynomials(params[:n], order, seasonal_order, season)
+    ar, theta, stheta = _parts(params[:n], order, seasonal_order, season)
+    ma = np.convolve(_lag_polynomial(theta, 1), _lag_polynomial(stheta, season))
     full = np.convolve(ar, _differences(order, seasonal_order, season))
     level_series = y - x @ params[n:]
-    e = _residuals(level_series, full, ma)
+    e = _residuals(level_series, full, theta, stheta, season)
     # The recursion goes on with future shocks at 0; a unit shock's path gives the psi weights.
     past, shocks = np.append(level_series, np.zeros(horizon)), np.zeros(len(y) + horizon)
     shocks[len(y) - len(e):len(y)] = e

@@ -15,6 +15,7 @@ date, not a sort.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -132,15 +133,40 @@ def backtest_predictions(panel: DataFrame, model: ForecastModel, folds: int = 4,
     if isinstance(model, SeasonalNaive) and not use_regressors:
         return naive_predictions_in_place(panel, model, folds, horizon, keys)
     train, test = fold_frames(panel, folds, horizon, keys)
+    fc = model.forecast(train, [*keys, "fold"], horizon, future=test.drop("y") if use_regressors else None)
+    return _with_actuals(fc, test, keys)
+
+
+def _with_actuals(forecasts: DataFrame, test: DataFrame, keys: list[str]) -> DataFrame:
     fk = [*keys, "fold"]
-    future = test.drop("y") if use_regressors else None
-    fc = model.forecast(train, fk, horizon, future=future)
     actual = test.select(*fk, "step", "ds", "y")
-    return actual.join(fc.drop("ds"), [*fk, "step"], "inner").select(
+    return actual.join(forecasts.drop("ds"), [*fk, "step"], "inner").select(
         *fk, "model", "step", "ds", "y", "yhat", "yhat_lower", "yhat_upper"
     )
 
 
+def backtest_models(panel: DataFrame, models: Sequence[ForecastModel], folds: int = 4, horizon: int = 42,
+                    keys: Sequence[str] = ("store",), use_regressors: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Backtest several models, each fitted once for every fold.
+
+    Returns the predictions paired with actual values, and the failures (keys..., fold, model, error). A
+    model that fails, for a series or altogether, is listed there and holds up no other.
+    With ``use_regressors`` the true values of the test window are known ahead; seasonal-naive models ignore them.
+    """
+    keys = list(keys)
+    train, test = fold_frames(panel, folds, horizon, keys)
+    tested, failed = [], []
+    for model in models:
+        if isinstance(model, SeasonalNaive):
+            tested.append(naive_predictions_in_place(panel, model, folds, horizon, keys))
+            continue
+        found, missing = model.forecast_all(train, [*keys, "fold"], horizon, future=test.drop("y") if use_regressors else None)
+        tested.append(_with_actuals(found, test, keys))
+        failed.append(missing.select(*keys, "fold", F.lit(model.name).alias("model"), "error"))
+    none = train.limit(0).select(*keys, "fold", F.lit("").alias("model"), F.lit("").alias("error"))
+    return reduce(DataFrame.unionByName, tested), reduce(DataFrame.unionByName, failed, none)
+
+
 def score(predictions: DataFrame, keys: Sequence[str], folds: int) -> DataFrame:
     """Seven accuracy measures pooled over all test points of each group."""
     keys = list(keys)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from demandflow.errors import InvalidArgumentError
 from demandflow.models.additive import AdditiveModel
 from demandflow.models.gbm import BoostedTrees
-from demandflow.models.grouped import GroupedModel, future_dates
+from demandflow.models.grouped import future_dates
 from demandflow.models.registry import available_models, build_model, register_series_function
 from demandflow.models.sarima import SeasonalArima
 from demandflow.operators import backtest, horizon, scenarios
@@ -25,6 +25,7 @@ from demandflow.operators.series import REGRESSORS
 from demandflow.plans.inputs import Inputs
 from demandflow.session import ensure_checkpoint_dir
 from demandflow.sources.reports_csv import cached_csv_report
+from demandflow.sources.series_table import fingerprint
 
 HORIZON = 42
 FOLDS = 4
@@ -117,39 +118,33 @@ def custom_forecaster_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest.backtest_metrics(_panel(Inputs(spark, data_dir)), build_model(name), FOLDS, HORIZON)
 
 
-def compare(panel: DataFrame, keys: Sequence[str], models: Sequence[str] = COMPARED,
-            folds: int = FOLDS, horizon_days: int = HORIZON) -> DataFrame:
-    """Backtest several models and rank them per series by pooled WAPE.
-
-    A model missing test points of a series (a failed fit in some fold) is
-    not ranked for that series; ``failures`` says why.
-    """
-    keys = list(keys)
-    panel = _once(panel)
-    scores = [backtest.backtest_metrics(panel, build_model(name), folds, horizon_days, keys) for name in models]
-    return backtest.leaderboard(reduce(DataFrame.unionByName, scores), keys, complete_n=folds * horizon_days)
-
-
 def _once(df: DataFrame) -> DataFrame:
     """Compute a panel that several models read, once."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint()
 
 
-def failures(panel: DataFrame, keys: Sequence[str], models: Sequence[str] = COMPARED,
-             folds: int = FOLDS, horizon_days: int = HORIZON) -> DataFrame:
-    """Series and folds of a backtest that a model could not be fitted to, with the reason."""
-    keys = list(keys)
-    panel = _once(panel)
-    found = []
-    for name in models:
-        model = build_model(name)
-        if isinstance(model, GroupedModel):  # the others fit all series at once
-            backtest.backtest_predictions(panel, model, folds, horizon_days, keys)
-            found.append(model.diagnostics().select(*keys, "fold", F.lit(name).alias("model"), "error"))
-    if not found:
-        return panel.select(*keys, F.lit(0).alias("fold"), F.lit("").alias("model"), F.lit("").alias("error")).limit(0)
-    return reduce(DataFrame.unionByName, found)
+def _tested(panel: DataFrame, keys: Sequence[str], models: Sequence[str], folds: int, horizon_days: int,
+            regressors: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    built = [build_model(name, regressors) for name in models]
+    return backtest.backtest_models(_once(panel), built, folds, horizon_days, keys, bool(regressors))
+
+
+def compare_all(panel: DataFrame, keys: Sequence[str], models: Sequence[str] = COMPARED, folds: int = FOLDS,
+                horizon_days: int = HORIZON, regressors: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """Backtest several models and rank them per series by pooled WAPE; also the failures, with the reason.
+
+    A model missing test points of a series (a failed fit in some fold) is not ranked for that
+    series. ``regressors`` are columns of the panel that all models may use.
+    """
+    tested, failed = _tested(panel, keys, models, folds, horizon_days, regressors)
+    return backtest.leaderboard(backtest.score(tested, keys, folds), keys, complete_n=folds * horizon_days), failed
+
+
+def compare(panel: DataFrame, keys: Sequence[str], models: Sequence[str] = COMPARED, folds: int = FOLDS,
+            horizon_days: int = HORIZON, regressors: Sequence[str] = ()) -> DataFrame:
+    """The leaderboard of ``compare_all``."""
+    return compare_all(panel, keys, models, folds, horizon_days, regressors)[0]
 
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,14 +154,15 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def comparison_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stores, folds and models that ``compare_models`` leaves out because a fit failed, with the reason."""
-    return failures(_panel(Inputs(spark, data_dir)), ["store"])
+    return compare_all(_panel(Inputs(spark, data_dir)), ["store"])[1]
 
 
 def rank_for_one_series(panel: DataFrame, models: Sequence[str] = COMPARED) -> DataFrame:
     """The leaderboard of a single series (``ds, y``); an error if no model could be scored."""
-    board = _once(compare(panel, [], models))
+    board, failed = compare_all(panel, [], models)
+    board = _once(board)
     if board.isEmpty():
-        reasons = [f"{r.model}, fold {r.fold}: {r.error}" for r in failures(panel, [], models).collect()]
+        reasons = [f"{r.model}, fold {r.fold}: {r.error}" for r in failed.collect()]
         raise ValueError("no model could be scored: " + ("; ".join(reasons) or "the series is too short"))
     return board
 
@@ -177,15 +173,15 @@ def compare_models_total(spark: SparkSession, data_dir: str) -> DataFrame:
     return board.select("model", "rank", "folds", "wape", "mae", "rmse", "mape", "smape", "bias", "bias_pct", "n")
 
 
-def backtest_leaderboard_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The command-line backtest: a model leaderboard for the network total, kept as a CSV report.
+def backtest_leaderboard_job(spark: SparkSession, data_dir: str, output_dir: str | None = None, store: int | None = None) -> DataFrame:
+    """The command-line backtest: a model leaderboard for the network total or one store, kept as a CSV report.
 
-    The report's path is keyed by scope, horizon and fold count, so a
-    leaderboard is reused only for the configuration it was computed for.
+    The report's path is keyed by scope, horizon, fold count and the state of the feed, so a
+    leaderboard is reused only for what it was computed from.
     """
-    total = Inputs(spark, data_dir).total.select("ds", "y")
-    config = {"scope": "total", "horizon": HORIZON, "folds": FOLDS}
-    return cached_csv_report(spark, "leaderboard", config, lambda: rank_for_one_series(total), output_dir)
+    inp = Inputs(spark, data_dir)
+    config = {"scope": "total" if store is None else f"store-{store}", "horizon": HORIZON, "folds": FOLDS, "feed": fingerprint(inp.reports)}
+    return cached_csv_report(spark, "leaderboard", config, lambda: rank_for_one_series(scope_panel(inp, store)), output_dir)
 
 
 def scope_panel(inp: Inputs, store: int | None = None) -> DataFrame:
@@ -198,11 +194,22 @@ def scope_panel(inp: Inputs, store: int | None = None) -> DataFrame:
     return panel
 
 
+def _side_by_side(spark: SparkSession, data_dir: str, store: int | None, models: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    panel = _once(scope_panel(Inputs(spark, data_dir), store))
+    found = {name: build_model(name).forecast_all(panel, [], HORIZON) for name in models}
+    failed = [missing.select(F.lit(name).alias("model"), "error") for name, (_, missing) in found.items()]
+    return reduce(DataFrame.unionByName, [f for f, _ in found.values()]), reduce(DataFrame.unionByName, failed)
+
+
 def forecast_total_all_models(spark: SparkSession, data_dir: str, store: int | None = None,
                               models: Sequence[str] = COMPARED) -> DataFrame:
-    """Forecasts of the network total, or of one store, by every model side by side."""
-    panel = _once(scope_panel(Inputs(spark, data_dir), store))
-    return reduce(DataFrame.unionByName, [build_model(name).forecast(panel, [], HORIZON) for name in models])
+    """Forecasts of the network total, or of one store, by every model side by side; a model that fails is absent."""
+    return _side_by_side(spark, data_dir, store, models)[0]
+
+
+def failed_total_models(spark: SparkSession, data_dir: str, store: int | None = None, models: Sequence[str] = COMPARED) -> DataFrame:
+    """Models that ``forecast_total_all_models`` leaves out, with the reason."""
+    return _side_by_side(spark, data_dir, store, models)[1]
 
 
 def interval_coverage_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -210,13 +217,48 @@ def interval_coverage_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Models that failed on a fold of a store have no row there; ``comparison_failures`` lists them.
     """
-    panel = _once(_panel(Inputs(spark, data_dir)))
-    tested = reduce(DataFrame.unionByName, [backtest.backtest_predictions(panel, build_model(m), FOLDS, HORIZON) for m in COMPARED])
+    tested, _ = _tested(_panel(Inputs(spark, data_dir)), ["store"], COMPARED, FOLDS, HORIZON)
     inside = F.col("y").between(F.col("yhat_lower"), F.col("yhat_upper"))
     return backtest.interval_coverage(tested, also=[F.count_if(inside).alias("n_inside")]).filter(F.col("n") == FOLDS * HORIZON).select(
         "store", "model", "n", "n_inside", "coverage", "mean_width")
 
 
+def regressor_gain(panel: DataFrame, models: Sequence[str] = COMPARED, folds: int = FOLDS, horizon_days: int = HORIZON) -> tuple[DataFrame, DataFrame]:
+    """Backtest every model with and without the panel's regressors; the gain per store and model, and the failures.
+
+    A model that fails on a fold of a store, in either run, has no gain there.
+    """
+    panel = _once(panel)
+    plain, failed = _tested(panel.select("store", "ds", "y"), ["store"], models, folds, horizon_days)
+    told, failed_told = _tested(panel, ["store"], models, folds, horizon_days, REGRESSORS)
+    score = lambda rows, name: backtest.score(rows, ["store"], folds).filter(F.col("n") == folds * horizon_days).select("store", "model", "n", F.col("wape").alias(name))
+    without, with_them = F.col("wape_without"), F.col("wape_with")
+    gain = score(plain, "wape_without").join(score(told, "wape_with").drop("n"), ["store", "model"]).select(
+        "store", "model", without, with_them, F.when(without != 0, 100 * (without - with_them) / without).alias("gain_pct"), "n")
+    runs = failed.withColumn("regressors", F.lit(False)).unionByName(failed_told.withColumn("regressors", F.lit(True)))
+    return gain, runs
+
+
+def regressor_gain_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much knowing promotions and holidays ahead improves each model's backtest, per store."""
+    return regressor_gain(Inputs(spark, data_dir).panel)[0]
+
+
+def forecast_arima_with_regressors(spark: SparkSession, data_dir: str, levels: Sequence[float] = (0.8, 0.95), **orders) -> DataFrame:
+    """Seasonal ARIMA forecasts that know planned promotions and holidays, with an interval of each level.
+
+    Stores whose plan leaves a day open are left out; ``stores_lacking_regressors`` lists them.
+    """
+    inp = Inputs(spark, data_dir)
+    fut = _once(_covered_future(inp)[0])
+    panel = _once(inp.panel.join(fut.select("store").distinct(), "store", "left_semi"))
+    found = [
+        SeasonalArima(level=level, regressors=REGRESSORS, **orders).forecast(panel, ["store"], HORIZON, future=fut)
+        .withColumn("interval_level", F.lit(float(level))) for level in levels
+    ]
+    return reduce(DataFrame.unionByName, found).select("store", "interval_level", "step", "ds", "yhat", "yhat_lower", "yhat_upper")
+
+
 def what_if_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosted-tree base forecast, scaled per scenario, with scenario policies and their deltas per store."""
     inp = Inputs(spark, data_dir)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from demandflow.errors import InvalidArgumentError
 from demandflow.models.naive import SeasonalNaive
 from demandflow.operators import backtest, features, feeds, horizon, policies, reports, scenarios, series
 from demandflow.plans.inputs import Inputs
@@ -237,9 +238,13 @@ def stock_alert_table(inp: Inputs, stores: list[int] | None = None, top_n: int =
     One pass over the curated rows gives every store's all-time total and
     recent statistics; the top stores are then a per-partition top-n over
     one row per store. An explicit ``stores`` list replaces the top-n choice
-    and is pushed down to the scan.
+    and is pushed down to the scan; a store without sales in it is an error.
     """
     totals = store_totals(inp, stores)
+    if stores is not None:
+        unknown = {int(s) for s in stores} - {r["store"] for r in totals.select("store").collect()}
+        if unknown:
+            raise InvalidArgumentError(f"stores without sales: {sorted(unknown)}")
     return alerts_from_totals(inp, totals, None if stores is not None else top_n)
 
 

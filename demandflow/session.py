@@ -63,6 +63,12 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{base}/demandflow-work/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def lasting_dir(spark: SparkSession, name: str) -> str:
+    """A folder of that name that later sessions with the same ``spark.checkpoint.dir`` find again."""
+    base = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or ensure_checkpoint_dir(spark)
+    return f"{base.rstrip('/')}/demandflow-{name}"
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Path of the Parquet table ``name`` inside a data folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"

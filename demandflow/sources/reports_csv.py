@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from demandflow.session import work_dir
+from demandflow.session import lasting_dir
 
 
 def report_path(base: str, name: str, config: dict) -> str:
@@ -36,7 +36,7 @@ def cached_csv_report(spark: SparkSession, name: str, config: dict, compute: Cal
     The column types are stored next to the rows, so a reused report has the
     same schema as a fresh one.
     """
-    base = output_dir or work_dir(spark, "reports")
+    base = output_dir or lasting_dir(spark, "reports")
     path = report_path(base, name, config)
     existing = _read(spark, path)
     if existing is not None:
