@@ -20,5 +20,5 @@ def merge_terms(spark: SparkSession, changes: DataFrame, path: str, as_of: dt.da
     """
     latest = current_terms(changes, as_of, keep=["recorded_at"])
     upsert(spark, latest.withColumn("bucket", key_bucket(["store"])), path, ["store"], VERSION, "bucket")
-    stored = read_table(spark, path, "bucket")
+    stored = read_table(spark, path)
     return (latest if stored is None else stored).drop("recorded_at", "bucket")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from demandflow.operators import policies as P
-from demandflow.sources.keyed_table import is_complete, key_bucket, read_table, upsert
+from demandflow.sources.keyed_table import key_bucket, read_table, table_name, upsert
 from demandflow.sources.schemas import STOCK_POSITIONS
 
 VERSION = ["counted_at", "position_id"]
@@ -31,10 +31,10 @@ def init_alert_table(spark: SparkSession, policies: DataFrame, policies_path: st
 
     A restart keeps the policies that the stream began with.
     """
-    if not is_complete(spark, policies_path):
-        policies.write.mode("overwrite").parquet(policies_path)
-    if read_table(spark, alerts_path, "bucket") is None:
-        stored = spark.read.parquet(policies_path)
+    if not spark.catalog.tableExists(table_name(policies_path)):
+        policies.write.format("parquet").option("path", policies_path).mode("overwrite").saveAsTable(table_name(policies_path))
+    if read_table(spark, alerts_path) is None:
+        stored = spark.table(table_name(policies_path))
         empty = spark.createDataFrame([], "store long, on_hand double, counted_at timestamp, position_id long")
         upsert(spark, _alert_rows(stored, empty), alerts_path, ["store"], VERSION, "bucket")
 
@@ -46,11 +46,11 @@ def apply_counts(spark: SparkSession, counts: DataFrame, policies_path: str, pos
     ).withColumn("bucket", key_bucket(["store"]))
     upsert(spark, latest, positions_path, ["store"], VERSION, "bucket")
     touched = latest.select("store")
-    current = read_table(spark, positions_path, "bucket")
+    current = read_table(spark, positions_path)
     if current is None:  # no count has come yet
         return
     current = current.join(touched, "store", "left_semi")
-    policies = spark.read.parquet(policies_path).join(touched, "store", "left_semi")
+    policies = spark.table(table_name(policies_path)).join(touched, "store", "left_semi")
     upsert(spark, _alert_rows(policies, current), alerts_path, ["store"], VERSION, "bucket")
 
 
@@ -75,4 +75,4 @@ def start_alert_stream(spark: SparkSession, landing: str, policies: DataFrame, s
 
 def read_alerts(spark: SparkSession, state_dir: str) -> DataFrame:
     """The maintained alert table, in the columns of the batch alert report."""
-    return read_table(spark, f"{state_dir}/alerts", "bucket").select(*ALERT_TABLE_COLUMNS)
+    return read_table(spark, f"{state_dir}/alerts").select(*ALERT_TABLE_COLUMNS)

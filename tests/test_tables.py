@@ -121,7 +121,7 @@ def _keyed(spark, rows):
 
 
 def _current(spark, path):
-    return sorted(tuple(r) for r in keyed_table.read_table(spark, path, "part").select("k", "value").collect())
+    return sorted(tuple(r) for r in keyed_table.read_table(spark, path).select("k", "value").collect())
 
 
 def test_stopped_merge_loses_no_row(spark, tmp_path):
@@ -135,14 +135,23 @@ def test_stopped_merge_loses_no_row(spark, tmp_path):
 
     failing = update.withColumn("value", F.udf(fail, "string")("value"))
     with pytest.raises(Exception, match="stopped on purpose"):
-        keyed_table.write_merge(failing, path, "part")
-    # A merge that stopped between its files and its success mark.
-    update.write.partitionBy("part").parquet(f"{path}/merge=7")
-    (tmp_path / "keyed" / "merge=7" / "_SUCCESS").unlink()
+        keyed_table.replace_partitions(failing, path, "part", ["x"])
+    # A merge that stopped between its files and the catalog.
+    update.write.partitionBy("part").parquet(f"{path}/merge-stopped")
     assert _current(spark, path) == before
     keyed_table.upsert(spark, update, path, ["k"], ["version"], "part")
     assert _current(spark, path) == [(1, "new"), (2, "b"), (3, "c")]
-    assert [f.rsplit("/", 2)[1:] for f in keyed_table.superseded_folders(spark, path, "part")] == [["merge=1", "part=x"]]
+    # One folder holds each partition, however often it was merged into.
+    folders = {f.rsplit("/", 1)[0] for f in spark.table(keyed_table.table_name(path)).inputFiles()}
+    assert sorted(f.rsplit("/", 1)[1] for f in folders) == ["part=x", "part=y"]
+
+
+def test_merged_table_unknown_to_the_catalog_is_an_error(spark, tmp_path):
+    path = str(tmp_path / "kept")
+    keyed_table.upsert(spark, _keyed(spark, [(1, 1, "a", "x")]), path, ["k"], ["version"], "part")
+    spark.sql(f"DROP TABLE {keyed_table.table_name(path)}")
+    with pytest.raises(MissingInputError):
+        keyed_table.read_table(spark, path)
 
 
 def test_large_partition_is_written_by_several_tasks(spark, tmp_path):
@@ -153,8 +162,8 @@ def test_large_partition_is_written_by_several_tasks(spark, tmp_path):
         keyed_table.upsert(spark, rows, path, ["k"], ["version"], "part")
     finally:
         spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
-    assert len(list((tmp_path / "keyed" / "merge=1" / "part=x").glob("*.parquet"))) > 1
-    assert keyed_table.read_table(spark, path, "part").count() == 200_000
+    assert len(keyed_table.read_table(spark, path).inputFiles()) > 1
+    assert keyed_table.read_table(spark, path).count() == 200_000
 
 
 def test_full_write_replaces_merges(spark, tmp_path, stores):
