@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from demandflow.models.gbm import BoostedTrees
 from demandflow.models.naive import SeasonalNaive
-from demandflow.operators import feeds, policies
+from demandflow.operators import feeds, policies, revisions
 from demandflow.operators.reconcile import reconcile
 from demandflow.operators.replenishment import replenishment_plan as plan_orders
 from demandflow.operators.reports import normalized_store_type
@@ -90,3 +90,8 @@ def reconciled_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         F.element_at(names, F.col("level") + 1).alias("level"), F.coalesce("series", "group", F.lit("total")).alias("node"), "ds", "base_yhat", "yhat"
     )
+
+
+def total_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which daily network totals each landing day changed, and from what to what."""
+    return revisions.total_revisions(Inputs(spark, data_dir).valid)

@@ -593,3 +593,18 @@ SELECT position_id, store, counted_at, on_hand, reorder_point, overstock_thresho
        lag(status) OVER w AS previous_status, coalesce(lag(status) OVER w <> status, false) AS changed
 FROM judged WINDOW w AS (PARTITION BY store ORDER BY counted_at, position_id)
 """
+
+TOTAL_REVISIONS = _with("""landings AS (
+    SELECT DISTINCT CAST(sent_at AS DATE) AS landed_on, ds FROM valid
+),
+figures AS (
+    SELECT l.landed_on, l.ds, v.Store,
+           arg_max(v.Sales, (v.sent_at, v.report_id)) AS after_day,
+           arg_max(v.Sales, (v.sent_at, v.report_id)) FILTER (WHERE CAST(v.sent_at AS DATE) < l.landed_on) AS before_day
+    FROM landings l JOIN valid v ON v.ds = l.ds AND CAST(v.sent_at AS DATE) <= l.landed_on
+    GROUP BY ALL
+)""") + """
+SELECT landed_on, ds, count(*) FILTER (WHERE after_day IS DISTINCT FROM before_day) AS n_stores,
+       CAST(sum(before_day) AS BIGINT) AS total_before, CAST(sum(after_day) AS BIGINT) AS total_after
+FROM figures GROUP BY landed_on, ds HAVING n_stores > 0
+"""
