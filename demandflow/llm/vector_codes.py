@@ -119,8 +119,8 @@ def short_lists(codebook: np.ndarray, low: np.ndarray, high: np.ndarray, centre:
     return size[None, :] - size[best][:, None] - 2 * (corner * ahead).sum(2) <= 0
 
 
-def _assigned(codebooks: np.ndarray, batch: pa.RecordBatch) -> Iterator[tuple[int, int, np.ndarray | None, np.ndarray, np.ndarray]]:
-    """For every block and part: block, part, the part's vectors (none if all get one entry), entries and short list."""
+def _assigned(codebooks: np.ndarray, batch: pa.RecordBatch) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, int]]:
+    """For every part and block: block, part, the part's codebook, the block's short list of entries and its number of vectors."""
     parts, _, width = codebooks.shape
     low, high, total = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.int64).reshape(-1, parts, width) for c in ("low", "high", "total"))
     count = pc.list_value_length(batch.column("ids")).to_numpy()
