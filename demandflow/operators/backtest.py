@@ -89,35 +89,39 @@ def fold_frames(panel: DataFrame, folds: int = 4, horizon: int = 42, keys: Seque
     return train, test
 
 
-def naive_predictions_in_place(panel: DataFrame, model: SeasonalNaive, folds: int = 4, horizon: int = 42,
+def naive_predictions_in_place(panel: DataFrame, models: Sequence[SeasonalNaive], folds: int = 4, horizon: int = 42,
                                keys: Sequence[str] = ("store",)) -> DataFrame:
-    """Seasonal-naive backtest computed beside the test rows, with no join.
+    """Seasonal-naive backtest computed beside the test rows, with no join; all ``models`` share one pass over the panel.
 
     Each panel row is expanded to the folds it trains or tests. One window
-    per (series, fold) takes the residual std and the last season of the
+    per (series, fold, model) takes the residual std and the last season of the
     training rows; the test rows then read their forecast from it. The panel
     is already partitioned by series, which satisfies that window and the
     later per-series scoring, so the whole backtest adds no shuffle.
     """
     f, h = check_folds(folds), check_horizon(horizon)
     keys = list(keys)
-    m = model.season
     part = Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0))
-    rows = _indexed(panel, keys).withColumn("_d", F.col("y") - F.lag("y", m).over(part.orderBy("ds")))
+    rows = _indexed(panel, keys).withColumns({f"_d{i}": F.col("y") - F.lag("y", m.season).over(part.orderBy("ds")) for i, m in enumerate(models)})
+    variants = F.array(*[
+        F.struct(F.lit(m.name).alias("model"), F.lit(m.season).alias("_season"), F.lit(float(m.z)).alias("_z"), F.col(f"_d{i}").alias("_d"))
+        for i, m in enumerate(models)
+    ])
     rows = rows.filter(F.col("_n") >= (f + 1) * h).withColumn("fold", F.explode(F.sequence(F.lit(0), F.lit(f - 1))))
     rows = rows.withColumn("_start", F.col("_n") - (F.lit(f) - F.col("fold")) * h).filter(F.col("_idx") < F.col("_start") + h)
-    train = F.col("_idx") < F.col("_start")
-    fw = Window.partitionBy(*keys, "fold")
-    recent = F.when(train & (F.col("_idx") >= F.col("_start") - m), F.struct("_idx", "y"))
+    rows = rows.select(*keys, "fold", "ds", "y", "_idx", "_start", F.inline(variants))
+    train, season = F.col("_idx") < F.col("_start"), F.col("_season")
+    fw = Window.partitionBy(*keys, "fold", "model")
+    recent = F.when(train & (F.col("_idx") >= F.col("_start") - season), F.struct("_idx", "y"))
     rows = rows.withColumn("_s", F.coalesce(F.stddev_samp(F.when(train, F.col("_d"))).over(fw), F.lit(0.0))).withColumn(
         "_tail", F.sort_array(F.collect_list(recent).over(fw)))
     test = rows.filter(~train).withColumn("step", (F.col("_idx") - F.col("_start") + 1).cast("int"))
     size = F.size("_tail")
-    value = F.element_at(F.col("_tail"), (F.least(F.pmod(size + F.col("step") - 1, F.lit(m)), size - 1) + 1).cast("int")).getField("y")
-    margin = F.lit(model.z) * F.col("_s")
+    value = F.element_at(F.col("_tail"), (F.least(F.pmod(size + F.col("step") - 1, season), size - 1) + 1).cast("int")).getField("y")
+    margin = F.col("_z") * F.col("_s")
     out = test.withColumn("yhat", value)
     return out.select(
-        *keys, F.col("fold").cast("int").alias("fold"), F.lit(model.name).alias("model"), "step", "ds", "y", "yhat",
+        *keys, F.col("fold").cast("int").alias("fold"), "model", "step", "ds", "y", "yhat",
         F.greatest(F.col("yhat") - margin, F.lit(0.0)).alias("yhat_lower"), (F.col("yhat") + margin).alias("yhat_upper"),
     )
 
@@ -131,7 +135,7 @@ def backtest_predictions(panel: DataFrame, model: ForecastModel, folds: int = 4,
     """
     keys = list(keys)
     if isinstance(model, SeasonalNaive) and not use_regressors:
-        return naive_predictions_in_place(panel, model, folds, horizon, keys)
+        return naive_predictions_in_place(panel, [model], folds, horizon, keys)
     train, test = fold_frames(panel, folds, horizon, keys)
     fc = model.forecast(train, [*keys, "fold"], horizon, future=test.drop("y") if use_regressors else None)
     return _with_actuals(fc, test, keys)
@@ -158,7 +162,7 @@ def backtest_models(panel: DataFrame, models: Sequence[ForecastModel], folds: in
     tested, failed = [], []
     for model in models:
         if isinstance(model, SeasonalNaive):
-            tested.append(naive_predictions_in_place(panel, model, folds, horizon, keys))
+            tested.append(naive_predictions_in_place(panel, [model], folds, horizon, keys))
             continue
         found, missing = model.forecast_all(train, [*keys, "fold"], horizon, future=test.drop("y") if use_regressors else None)
         tested.append(_with_actuals(found, test, keys))

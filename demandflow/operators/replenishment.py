@@ -21,11 +21,21 @@ def _order_size(position: Column, reorder_point: Column, lot: Column) -> Column:
     return F.when(short < 0, 0.0).when(lot > 0, enough * lot).otherwise(short)
 
 
+def trading_day(stock: Column, orders: Column, step: Column, demand: Column, reorder_point: Column, lot: Column) -> tuple[Column, Column, Column]:
+    """One day of a store: orders due arrive, then demand is served as far as stock lasts.
+
+    Returns the stock left, the demand lost, and the size of the order to place that evening (0 for none).
+    """
+    there = stock + _total(orders, lambda o: o["due"] == step)
+    left = F.greatest(there - demand, F.lit(0.0))
+    size = _order_size(left + _total(orders, lambda o: o["due"] > step), reorder_point, lot)
+    return left, F.greatest(demand - there, F.lit(0.0)), size
+
+
 def _day(state: Column, day: Column, reorder_point: Column, lot: Column, lead_days: Column) -> Column:
-    """One day of a store: orders arrive, demand is served as far as stock lasts, and an order is placed if needed."""
+    """Run one planned day and add its order, if any, to those of the days before."""
     step, orders = day["step"], state["orders"]
-    stock = F.greatest(state["stock"] + _total(orders, lambda o: o["due"] == step) - day["yhat"], F.lit(0.0))
-    size = _order_size(stock + _total(orders, lambda o: o["due"] > step), reorder_point, lot)
+    stock, _, size = trading_day(state["stock"], orders, step, day["yhat"], reorder_point, lot)
     placed = F.struct(step.alias("step"), (step + lead_days).alias("due"), size.alias("quantity"), stock.alias("stock"))
     none = F.array().cast(f"array<{_ORDER}>")
     return F.struct(stock.alias("stock"), F.concat(orders, F.when(size > 0, F.array(placed)).otherwise(none)).alias("orders"))

@@ -79,3 +79,21 @@ def status_history(counts: DataFrame, sales: DataFrame, terms: DataFrame) -> tup
     )
     left_out = known.filter("reason is not null").select("position_id", "store", "counted_at", "on_hand", "reason")
     return history, left_out
+
+
+def low_stock_episodes(history: DataFrame) -> DataFrame:
+    """Every spell in which a store's counts were low or zero, from the rows of ``status_history``.
+
+    A spell is a longest run of counts with the status ``stockout`` or ``at_risk``. It ends at the store's next count
+    that is neither, and is open (``ended_at`` null) if there is none yet.
+    """
+    in_order = Window.partitionBy("store").orderBy("counted_at", "position_id")
+    low = F.col("status").isin("stockout", "at_risk")
+    rows = history.select("store", "position_id", "counted_at", "on_hand", "status", F.lead("counted_at").over(in_order).alias("next_at"),
+                          F.count_if(~low).over(in_order.rowsBetween(Window.unboundedPreceding, 0)).alias("spell"))
+    moment = F.struct("counted_at", "position_id")
+    return rows.filter(low).groupBy("store", "spell").agg(
+        F.min_by("position_id", moment).alias("first_position_id"), F.min("counted_at").alias("started_at"),
+        F.max_by("next_at", moment).alias("ended_at"), F.count(F.lit(1)).alias("n_counts"),
+        F.count_if(F.col("status") == "stockout").alias("n_stockouts"), F.min("on_hand").alias("lowest_on_hand"),
+    ).select("first_position_id", "store", "started_at", "ended_at", "n_counts", "n_stockouts", "lowest_on_hand")

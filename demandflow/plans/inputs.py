@@ -36,6 +36,11 @@ class Inputs:
     def positions(self) -> DataFrame:
         return self.raw("stock_positions")
 
+    @property
+    def count_history(self) -> DataFrame:
+        """Stock counts over years, with the columns of ``positions``."""
+        return self.raw("stock_count_history")
+
     @property
     def calendar(self) -> DataFrame:
         return self.raw("promo_calendar")

@@ -7,14 +7,21 @@ from pyspark.sql import functions as F
 
 from demandflow.models.gbm import BoostedTrees
 from demandflow.models.naive import SeasonalNaive
+from demandflow.models.registry import build_model
 from demandflow.operators import feeds, policies, revisions
+from demandflow.operators.best_model import BestForecasts, best_forecasts
+from demandflow.operators.features import seasonal_residual_std
+from demandflow.operators.forecast_policies import forecast_policies
+from demandflow.operators.policy_replay import replay_policies
 from demandflow.operators.reconcile import reconcile
 from demandflow.operators.replenishment import replenishment_plan as plan_orders
 from demandflow.operators.reports import normalized_store_type
 from demandflow.operators.series import gap_fill
-from demandflow.operators.stock_history import status_history
+from demandflow.operators.stock_history import low_stock_episodes, status_history
 from demandflow.plans.inputs import Inputs
-from demandflow.session import ensure_checkpoint_dir
+from demandflow.plans.forecasting import COMPARED
+from demandflow.session import ensure_checkpoint_dir, work_dir
+from demandflow.sources.series_table import fingerprint, has_table
 
 HORIZON = 42
 #: A store takes part in reconciled forecasts if it has so many days of history and its last is so recent.
@@ -36,6 +43,71 @@ def unjudged_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _history(spark, data_dir)[1]
 
 
+def _count_history(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    inp = Inputs(spark, data_dir)
+    return status_history(inp.count_history, inp.sales, inp.terms)
+
+
+def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every spell in which a store ran low or out of stock: its begin and end, and how deep it went."""
+    return low_stock_episodes(_count_history(spark, data_dir)[0])
+
+
+def counts_outside_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock counts that ``alert_episodes`` leaves out, with the reason."""
+    return _count_history(spark, data_dir)[1]
+
+
+def policy_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each service level would have cost in stock and saved in lost sales over the last year, per store."""
+    return replay_policies(Inputs(spark, data_dir).panel)
+
+
+def _best(spark: SparkSession, data_dir: str) -> BestForecasts:
+    """Forecasts by each store's best model, kept as tables for as long as the feed stays the same."""
+    inp = Inputs(spark, data_dir)
+    mark = f"{fingerprint(inp.reports)}_{fingerprint(inp.master)}"
+    tables = [f"best_{part}_{mark}" for part in BestForecasts._fields]
+    # The forecasts are written last, so that they are there only if the other tables are.
+    if not has_table(spark, tables[0]):
+        found = best_forecasts(inp.panel, [build_model(name) for name in COMPARED])
+        for table, part in reversed(list(zip(tables, found, strict=True))):
+            part.write.mode("overwrite").option("path", work_dir(spark, table)).saveAsTable(table)
+    return BestForecasts(*[spark.table(table) for table in tables])
+
+
+def best_model_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every store's next 42 days by the model that did best in its backtest, in a band that held-out demand keeps to."""
+    return _best(spark, data_dir).forecasts.select("store", "model", "backtest_wape", "step", "ds", "yhat", "yhat_lower", "yhat_upper")
+
+
+def best_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The backtest scores of all models that ``best_model_forecast`` chooses from, per store."""
+    return _best(spark, data_dir).scores
+
+
+def best_model_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores and models that ``best_model_forecast`` passes over, with the reason; fold is null for the whole history."""
+    return _best(spark, data_dir).failures
+
+
+def _forecast_policies(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    inp = Inputs(spark, data_dir)
+    return forecast_policies(_best(spark, data_dir).forecasts, seasonal_residual_std(inp.panel), feeds.current_terms(inp.terms))
+
+
+def forecast_driven_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current stock judged by policies that are sized from each store's best forecast and its error."""
+    positions = feeds.latest_positions(Inputs(spark, data_dir).positions)
+    return policies.classify(_forecast_policies(spark, data_dir)[0], positions)
+
+
+def stores_without_forecast_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores that ``forecast_driven_alerts`` leaves out or cannot judge, with the reason."""
+    uncounted = policies.alert_diagnostics(forecast_driven_alerts(spark, data_dir)).select("store", F.col("problem").alias("reason"))
+    return _forecast_policies(spark, data_dir)[1].unionByName(uncounted)
+
+
 def _plan(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     inp = Inputs(spark, data_dir)
     sized, refused = policies.terms_policies(inp.stats, feeds.current_terms(inp.terms))

@@ -170,9 +170,8 @@ def backtest_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest.backtest_splits(Inputs(spark, data_dir).panel, FOLDS, HORIZON)
 
 
-def _naive_predictions(inp: Inputs, season: int = 7, label: str = "seasonal_naive") -> DataFrame:
-    panel = inp.panel.select("store", "ds", "y")
-    return backtest.backtest_predictions(panel, SeasonalNaive(season=season, label=label), FOLDS, HORIZON)
+def _naive_predictions(inp: Inputs) -> DataFrame:
+    return backtest.backtest_predictions(inp.panel.select("store", "ds", "y"), SeasonalNaive(), FOLDS, HORIZON)
 
 
 def backtest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,11 +190,8 @@ def backtest_total_seasonal_naive(spark: SparkSession, data_dir: str) -> DataFra
 
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seasonal-naive variants of season 1, 7 and 14 ranked per store by backtest WAPE."""
-    inp = Inputs(spark, data_dir)
-    preds = None
-    for m in (1, 7, 14):
-        p = _naive_predictions(inp, m, f"seasonal_naive_{m}")
-        preds = p if preds is None else preds.unionByName(p)
+    seasons = [SeasonalNaive(season=m, label=f"seasonal_naive_{m}") for m in (1, 7, 14)]
+    preds = backtest.naive_predictions_in_place(Inputs(spark, data_dir).panel.select("store", "ds", "y"), seasons, FOLDS, HORIZON)
     ranked = backtest.leaderboard(backtest.score(preds, ["store"], FOLDS))
     return ranked.select("store", "model", "rank", "wape", "wape_2dp", "mae", "rmse", "mape", "smape", "bias", "bias_pct", "n")
 

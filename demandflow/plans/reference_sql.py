@@ -594,6 +594,19 @@ SELECT position_id, store, counted_at, on_hand, reorder_point, overstock_thresho
 FROM judged WINDOW w AS (PARTITION BY store ORDER BY counted_at, position_id)
 """
 
+LOW_STOCK_EPISODES = f"""
+WITH history AS ({STATUS_HISTORY.replace("stock_positions", "stock_count_history")}),
+runs AS (
+    SELECT *, status IN ('stockout', 'at_risk') AS low, lead(counted_at) OVER w AS next_at,
+           row_number() OVER w - row_number() OVER (PARTITION BY store, status IN ('stockout', 'at_risk') ORDER BY counted_at, position_id) AS run
+    FROM history WINDOW w AS (PARTITION BY store ORDER BY counted_at, position_id)
+)
+SELECT arg_min(position_id, (counted_at, position_id)) AS first_position_id, store, min(counted_at) AS started_at,
+       CASE WHEN count(next_at) = count(*) THEN max(next_at) END AS ended_at,
+       count(*) AS n_counts, count(*) FILTER (WHERE status = 'stockout') AS n_stockouts, min(on_hand) AS lowest_on_hand
+FROM runs WHERE low GROUP BY store, run
+"""
+
 TOTAL_REVISIONS = _with("""landings AS (
     SELECT DISTINCT CAST(sent_at AS DATE) AS landed_on, ds FROM valid
 ),

@@ -74,6 +74,7 @@ RAW_SCHEMAS = {
     "store_master": STORE_MASTER,
     "supply_terms": SUPPLY_TERMS,
     "stock_positions": STOCK_POSITIONS,
+    "stock_count_history": STOCK_POSITIONS,
     "promo_calendar": PROMO_CALENDAR,
     "scenarios": SCENARIOS,
 }

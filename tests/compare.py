@@ -7,7 +7,7 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ["store_reports", "store_master", "supply_terms", "stock_positions", "promo_calendar", "scenarios"]
+TABLES = ["store_reports", "store_master", "supply_terms", "stock_positions", "stock_count_history", "promo_calendar", "scenarios"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
