@@ -1,9 +1,9 @@
 """Allow or block URLs by rules, and by a tree of path templates where no rule fits.
 
-Paths of a host become templates: segments that vary are wildcards. Templates
-under one parent whose blocked shares do not differ by more than chance are
-judged together. A template is rejected when its smoothed blocked share, learned
-from the pages that rules judge, is over a half.
+Paths of a host become templates: segments that vary are wildcards. The tree grows from the host down. At
+every level, branches of one parent whose blocked shares are alike are merged and go on as one. A branch is split
+further for as long as it holds both blocked and allowed pages, whatever its depth. A template is rejected when its
+smoothed blocked share, learned from the pages that rules judge, is over a half.
 """
 
 from __future__ import annotations
@@ -17,14 +17,14 @@ from pyspark.sql import functions as F
 
 from demandflow.llm.tables import written
 
-#: Path segments that a template looks at.
-DEPTH = 3
 #: A parent with more different children than this, most of them rare, has variable children.
 FAN_OUT = 20
 #: Pages' worth of the parent's share that a template's own share is smoothed with.
 PRIOR = 5.0
-#: Standard errors by which a template must differ from its siblings to be judged alone.
+#: Standard errors by which a branch must differ from its parent to be told apart from it.
 DISTINCT = 2.0
+#: Judged pages that a branch needs below it to be split; fewer can't tell its children apart.
+LEAST_JUDGED = 5
 WILD = "*"
 
 
@@ -61,46 +61,77 @@ def matching_rule(host: Column, path: Column, rules: Sequence[Rule] = RULES) ->
     return name, verdict
 
 
-def _segments(path: Column) -> list[Column]:
-    """The first segments; numbers, hex strings and anything with several digits are wildcards from the start."""
-    parts = F.filter(F.split(path, "/"), lambda s: s != "")
-    found = [F.coalesce(F.try_element_at(parts, F.lit(i + 1)), F.lit("")) for i in range(DEPTH)]
-    return [F.when(s.rlike(r"^[0-9]+(\.|$)|[0-9].*[0-9]|^[0-9a-f-]{16,}$"), F.lit(WILD)).otherwise(s) for s in found]
+def _segments(path: Column) -> Column:
+    """All segments of a path; numbers, hex strings and anything with several digits are wildcards from the start."""
+    variable = r"^[0-9]+(\.|$)|[0-9].*[0-9]|^[0-9a-f-]{16,}$"
+    return F.transform(F.filter(F.split(path, "/"), lambda s: s != ""), lambda s: F.when(s.rlike(variable), WILD).otherwise(s))
 
 
-def _generalise(tree: DataFrame) -> DataFrame:
-    """Turn the children of parents with many rare children into wildcards, from the top down.
+_COUNTS = ["pages", "labelled", "blocked", "labelled_below", "blocked_below"]
 
-    ``tree`` has one row per host and segments, so a hot host is as small as its tree.
+
+def _sums() -> list[Column]:
+    return [F.sum(c).alias(c) for c in _COUNTS]
+
+
+def _smoothed(share: Column) -> Column:
+    return (F.col("blocked") + PRIOR * share) / (F.col("labelled") + PRIOR)
+
+
+def _splits() -> Column:
+    """Whether the pages that go on below a branch were judged both ways. If not, no child can differ from it."""
+    return (F.col("labelled_below") >= LEAST_JUDGED) & (F.col("blocked_below") > 0) & (F.col("blocked_below") < F.col("labelled_below"))
+
+
+def _with_counts_below(rows: DataFrame, depth: int) -> DataFrame:
+    """Add the judged pages whose path has more than ``depth`` segments."""
+    longer = F.size("segments") > depth
+    return rows.withColumns({f"{c}_below": F.when(longer, F.col(c)).otherwise(0) for c in ("labelled", "blocked")})
+
+
+def _merged_branches(children: DataFrame) -> DataFrame:
+    """The branch that each child (node, name, share of the parent, counts) becomes part of.
+
+    Children of a parent with many rare ones are one wildcard. The others are compared with their parent: those that
+    differ by no more than chance are one branch, and those that do differ are merged with others of the same tenth of blocked share.
+    """
+    fan = children.groupBy("node").agg(F.count(F.lit(1)).alias("n"), F.sum("pages").alias("all_pages"))
+    variable = (F.col("n") > FAN_OUT) & (F.col("all_pages") < 5 * F.col("n"))
+    named = children.join(fan, "node").withColumn("part", F.when(variable, WILD).otherwise(F.col("name"))).drop("n", "all_pages")
+    parts = named.groupBy("node", "part").agg(F.first("share").alias("share"), *_sums())
+    n, share = F.col("labelled"), F.col("share")
+    apart = F.abs(F.col("blocked") - n * share) > DISTINCT * F.sqrt(n * share * (1 - share))
+    parts = parts.withColumn("kind", F.when(apart, F.floor(10 * _smoothed(share))).otherwise(-1))
+    branches = parts.groupBy("node", "kind").agg(
+        F.first("share").alias("share"), F.when(F.count(F.lit(1)) == 1, F.first("part")).otherwise(WILD).alias("label"), *_sums())
+    branches = branches.select(
+        "node", "kind", "label", F.xxhash64("node", "kind").alias("branch"), _smoothed(F.col("share")).alias("branch_share"), _splits().alias("splits"))
+    return named.select("node", "name", "part").join(parts.select("node", "part", "kind"), ["node", "part"]).join(
+        branches, ["node", "kind"]).select("node", "name", "label", "branch", "branch_share", "splits")
+
+
+def _grow(paths: DataFrame) -> DataFrame:
+    """The template and blocked share of every distinct path (host, segments, pages, labelled, blocked).
+
+    One pass for each level reads only paths of branches that still split, so it ends by itself. A hot host is as small as its distinct paths.
     """
-    for level in range(DEPTH):
-        name, parent = f"t{level}", ["host", *[f"t{i}" for i in range(level)]]
-        children = tree.groupBy(*parent, name).agg(F.sum("pages").alias("pages"))
-        wide = children.groupBy(*parent).agg(F.count(F.lit(1)).alias("n"), F.sum("pages").alias("pages"))
-        wide = wide.filter((F.col("n") > FAN_OUT) & (F.col("pages") < 5 * F.col("n"))).select(*parent, F.lit(True).alias("wide"))
-        tree = written(
-            tree.join(wide, parent, "left").withColumn(name, F.when(F.col("wide") & (F.col(name) != ""), WILD).otherwise(F.col(name))).drop("wide"),
-            f"url-tree-{level}",
-        )
-    return tree
-
-
-def _judge(tree: DataFrame) -> DataFrame:
-    """Smoothed blocked share of every template, from the whole network down to the template."""
-    sums = [F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked")]
-    network = tree.agg(*sums).select(((F.coalesce("blocked", F.lit(0)) + 1) / (F.coalesce("labelled", F.lit(0)) + 2)).alias("share"))
-    levels = [["host"], *[["host", *[f"t{i}" for i in range(n + 1)]] for n in range(DEPTH)]]
-    above, parent = network, []
-    for keys in levels:
-        nodes = tree.groupBy(*keys).agg(*sums)
-        joined = nodes.join(above, parent) if parent else nodes.join(F.broadcast(above))
-        n, share = F.col("labelled"), F.col("share")
-        own = (F.col("blocked") + PRIOR * share) / (n + PRIOR)
-        # Siblings that differ by no more than chance share their parent's estimate.
-        apart = F.abs(F.col("blocked") - n * share) > DISTINCT * F.sqrt(n * share * (1 - share))
-        estimate = own if not parent else F.when(apart, own).otherwise(share)
-        above, parent = joined.select(*keys, estimate.alias("share")), keys
-    return above
+    network = paths.agg(((F.coalesce(F.sum("blocked"), F.lit(0)) + 1) / (F.coalesce(F.sum("labelled"), F.lit(0)) + 2)).alias("network"))
+    hosts = _with_counts_below(paths, 0).groupBy("host").agg(*_sums()).join(F.broadcast(network)).select(
+        "host", F.xxhash64("host").alias("node"), F.col("host").alias("template"), _smoothed(F.col("network")).alias("share"), _splits().alias("splits"))
+    rows = written(paths.join(hosts, "host"), "url-tree-0")
+    found, depth = [], 0
+    while True:
+        goes_on = F.col("splits") & (F.size("segments") > depth)
+        found.append(rows.filter(~goes_on).select("host", "segments", "template", "share"))
+        rows = rows.filter(goes_on).drop("splits").withColumn("name", F.get("segments", F.lit(depth)))
+        if rows.isEmpty():
+            return reduce(DataFrame.unionByName, found)
+        depth += 1
+        children = _with_counts_below(rows, depth).groupBy("node", "name").agg(F.first("share").alias("share"), *_sums())
+        branches = _merged_branches(written(children, f"url-children-{depth}"))
+        rows = written(rows.join(branches, ["node", "name"]).select(
+            "host", "segments", "pages", "labelled", "blocked", F.col("branch").alias("node"),
+            F.concat("template", F.lit("/"), "label").alias("template"), F.col("branch_share").alias("share"), "splits"), f"url-tree-{depth}")
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
@@ -114,20 +145,11 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     host, path = url_parts(F.col("url"))
     parts = pages.select("page_id", host.alias("host"), path.alias("path"))
     name, verdict = matching_rule(F.col("host"), F.col("path"), rules)
-    raw = [f"s{i}" for i in range(DEPTH)]
-    judged = written(
-        parts.select("*", name.alias("rule"), verdict.alias("ruled"), *[s.alias(r) for s, r in zip(_segments(F.col("path")), raw, strict=True)]),
-        "urls",
-    )
-    tree = judged.groupBy("host", *raw).agg(
-        F.count(F.lit(1)).alias("pages"), F.count("ruled").alias("labelled"), F.count_if(F.col("ruled") == "block").alias("blocked")
-    ).withColumns({f"t{i}": F.col(f"s{i}") for i in range(DEPTH)})
-    tree = _generalise(written(tree, "url-tree"))
-    templates = [f"t{i}" for i in range(DEPTH)]
-    shares = written(tree.join(_judge(tree), ["host", *templates]).select("host", *raw, *templates, "share"), "url-templates")
-    template = reduce(lambda a, b: F.when(b != "", F.concat(a, F.lit("/"), b)).otherwise(a), [F.col(t) for t in templates], F.col("host"))
-    return judged.join(shares, ["host", *raw]).select(
+    judged = written(parts.select("*", name.alias("rule"), verdict.alias("ruled"), _segments(F.col("path")).alias("segments")), "urls")
+    paths = judged.groupBy("host", "segments").agg(
+        F.count(F.lit(1)).alias("pages"), F.count("ruled").alias("labelled"), F.count_if(F.col("ruled") == "block").alias("blocked"))
+    return judged.join(_grow(written(paths, "url-paths")), ["host", "segments"]).select(
         "page_id", "host", "path", "rule",
         F.coalesce("ruled", F.when(F.col("share") > 0.5, "block").otherwise("allow")).alias("verdict"),
-        template.alias("template"), "share",
+        "template", "share",
     )

@@ -13,7 +13,7 @@ from demandflow.llm.language import identify_language
 from demandflow.llm.licences import scan_licences
 from demandflow.llm.mixing import mix_sources, mixed_documents
 from demandflow.llm.quality import keep_good, score_quality
-from demandflow.llm.url_filter import judge_urls
+from demandflow.llm.url_filter import Rule, judge_urls
 
 
 def test_held_out_languages(spark, data_root):
@@ -69,6 +69,17 @@ def test_licences_that_differ_in_one_word(make_docs):
     assert {t: got[i] for i, t in enumerate(want)} == want
 
 
+def test_url_templates_of_any_depth_merge_like_branches(spark):
+    rules = [Rule("a.org", f"/x/y/z/{part}/{k}1", v) for part, v in (("bad", "block"), ("worse", "block"), ("good", "allow")) for k in "pq"]
+    urls = [f"http://a.org/x/y/z/{part}/{k}{n}" for part in ("bad", "worse", "good") for k in "pqr" for n in range(10, 20)]
+    urls += ["http://a.org/" + "deep/" * 300, "http://a.org", None, "http://b.org/x/y/z/bad/r1"]
+    rows = judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), rules).collect()
+    assert sorted(r.page_id for r in rows) == list(range(len(urls)))
+    unruled = {r.path.split("/")[4]: r for r in rows if r.rule is None and r.host == "a.org" and r.path.startswith("/x/")}
+    assert {part: r.verdict for part, r in unruled.items()} == {"bad": "block", "worse": "block", "good": "allow"}
+    assert unruled["bad"].template == unruled["worse"].template and unruled["bad"].share == unruled["worse"].share > unruled["good"].share
+
+
 def test_urls(spark):
     urls = [
         "http://A.example.ORG/es/1?x", "https://example.org/en/12", "https://example.org/en/2#t", "x://b.com/de/1", "x://b.com/fr/", "x://b.com",
