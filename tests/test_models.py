@@ -208,3 +208,11 @@ def test_every_model_by_name_with_and_without_regressors(spark, name, keys):
         fc = forecast(panel.select(*keys, "ds", "y", "promo", "school_holiday", "state_holiday"), name, 3, keys,
                       regressors=regressors, replay_regressors=True, **params)
         assert sorted(r.step for r in fc.collect()) == [1, 2, 3]
+
+
+def test_boosting_stops_when_held_back_weeks_gain_nothing(seasonal_panel):
+    model = BoostedTrees(max_iter=60, tolerance=0.05)
+    table = model._training_table(seasonal_panel, ["store"])
+    assert 1 <= model._fit(table)[1].getNumTrees < 60
+    few_days = table.filter("not _held_back").limit(40)
+    assert BoostedTrees(max_iter=2, min_instances=1)._fit(few_days)[1].getNumTrees == 2
