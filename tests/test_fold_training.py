@@ -1,9 +1,12 @@
 """Boosted trees train on every row that a fold admits, whatever other stores do."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from demandflow.models import gbm
 from demandflow.models.gbm import BoostedTrees
+from demandflow.models.trees import grow, predict
 
 
 class Recorded(Exception):
@@ -30,3 +33,23 @@ def test_a_store_that_closed_early_leaves_the_others_rows_alone(spark):
     both = _recorded(spark, {1: "2023-12-31", 2: "2023-06-30"})
     assert both[1] == alone[1] and both[1][0] == "2023-12-31"
     assert both[2][0] == "2023-06-30"
+
+
+def test_a_larger_feed_gets_more_groups_and_no_longer_fits(spark, monkeypatch):
+    monkeypatch.setattr(gbm, "ROWS_TOGETHER", 400)
+    panel = spark.sql("SELECT s.id store, ds, CAST(10 + day(ds) + s.id AS DOUBLE) y FROM range(12) s, (SELECT explode(sequence(DATE'2023-01-01', DATE'2023-07-19')) ds)")
+    rows = BoostedTrees(max_iter=2)._training_table(panel, ["store"])
+    groups = rows.groupBy("_group").agg(F.count_distinct("store").alias("stores")).collect()
+    assert 3 <= len(groups) <= 6 and sum(g.stores for g in groups) == 12
+    jobs = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("boosted trees", "forecast")
+    found = BoostedTrees().forecast(panel, ["store"], 42)
+    assert found.count() == 12 * 42
+    assert len(jobs.getJobIdsForGroup("boosted trees")) < 30
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_thresholds_lie_between_values():
+    x, y = np.array([[0.0] * 50 + [1.0] * 50]), np.array([0.0] * 50 + [1.0] * 50)
+    trees, _ = grow(x, y, np.zeros(100, bool), 1, depth=2, step_size=0.1, tolerance=0.003, n_bins=32, min_rows=20, subset=1.0, seed=1)
+    assert predict(trees, np.array([[0.1, 0.9]]), 2).tolist() == [0.0, 1.0]
