@@ -42,7 +42,8 @@ def future_regressors(future: DataFrame, calendar: DataFrame) -> DataFrame:
         F.when(F.col("StateHoliday") == "0", 0.0).otherwise(1.0).alias("state_holiday"),
         F.lit(True).alias("covered"),
     )
-    out = future.join(plan, ["store", "ds"], "left")
+    # A calendar of a few compressed MB can hold millions of rows, so it is never gathered for a broadcast.
+    out = future.join(plan.hint("merge"), ["store", "ds"], "left")
     return out.select("store", "step", "ds", *REGRESSORS, F.coalesce(F.col("covered"), F.lit(False)).alias("covered"))
 
 

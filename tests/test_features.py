@@ -53,3 +53,14 @@ def test_future_regressors_report_gaps(spark):
     assert got == {1: (1.0, None, 0.0, True), 2: (0.0, 1.0, 1.0, True), 3: (None, None, None, False)}
     gaps = horizon.uncovered_stores(fut).first()
     assert gaps.store == 1 and gaps.n_uncovered == 2
+
+
+def test_a_well_compressed_calendar_is_not_broadcast(spark, tmp_path):
+    """Millions of planned days take a few MB on disk; only their rows tell how much memory they need."""
+    spark.range(1, 2001).selectExpr("id as Store", "explode(sequence(date'2024-01-01', date'2024-02-11')) as Date", "1 as Promo",
+                                    "'0' as StateHoliday", "0 as SchoolHoliday").write.parquet(f"{tmp_path}/plan")
+    plan = spark.read.parquet(f"{tmp_path}/plan")
+    p = panel_df(spark, series_rows(1, "2023-12-30", [1, 2]))
+    fut = horizon.future_regressors(horizon.future_calendar(p, 42), plan)
+    assert "BroadcastHashJoin" not in fut._jdf.queryExecution().executedPlan().toString()
+    assert fut.filter("covered").count() == 42
