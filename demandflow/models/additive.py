@@ -14,13 +14,12 @@ outputs are floored at 0.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 
-from demandflow.models.grouped import GroupedModel, floor_at_zero, future_dates
+from demandflow.models.batched import BatchedModel, History
 
-Z95 = 1.959963984540054
 N_CHANGEPOINTS = 25
 CHANGEPOINT_RANGE = 0.8
 WEEKLY_ORDER = 3
@@ -33,41 +32,46 @@ def _fourier(days: np.ndarray, period: float, order: int) -> np.ndarray:
     return np.hstack([np.sin(angle), np.cos(angle)])
 
 
-def _design(days: np.ndarray, span: float, changepoints: np.ndarray, extra: np.ndarray | None) -> np.ndarray:
+def _design(days: np.ndarray, span: float, changepoints: np.ndarray) -> np.ndarray:
     t = days / span
     hinge = np.maximum(t[:, None] - changepoints[None, :], 0.0)
-    parts = [np.ones((len(t), 1)), t[:, None], hinge, _fourier(days, 7.0, WEEKLY_ORDER), _fourier(days, 365.25, YEARLY_ORDER)]
-    if extra is not None and extra.size:
-        parts.append(extra)
-    return np.hstack(parts)
-
-
-def fit_forecast(history: pd.DataFrame, future: pd.DataFrame | None, horizon: int,
-                 regressors: Sequence[str] = (), ridge: float = 1.0) -> pd.DataFrame:
-    ds = pd.to_datetime(history["ds"])
-    days = ((ds - ds.iloc[0]).dt.days).to_numpy(dtype=float)
-    y = history["y"].to_numpy(dtype=float)
-    scale = float(np.max(np.abs(y))) or 1.0
-    span = max(days[-1], 1.0)
-    n_cp = min(N_CHANGEPOINTS, max(len(y) // 10, 0))
-    changepoints = np.linspace(0, CHANGEPOINT_RANGE, n_cp + 2)[1:-1] if n_cp else np.zeros(0)
-    extra = history[list(regressors)].to_numpy(dtype=float) if regressors else None
-    X = _design(days, span, changepoints, extra)
+    return np.hstack([np.ones((len(t), 1)), t[:, None], hinge, _fourier(days, 7.0, WEEKLY_ORDER), _fourier(days, 365.25, YEARLY_ORDER)])
+
+
+@lru_cache(maxsize=32)
+def _calendar(days: bytes, horizon: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The columns of trend and seasons for these days (32-bit integers) and the ones ahead, and the products of the former.
+
+    They hang on the days alone, so series of equal length share them.
+    """
+    day = np.frombuffer(days, np.int32).astype(float)
+    span = max(day[-1], 1.0)
+    n_cp = min(N_CHANGEPOINTS, len(day) // 10)
+    changepoints = np.linspace(0, CHANGEPOINT_RANGE, n_cp + 2)[1:-1]
+    past = _design(day, span, changepoints)
+    return past, _design(day[-1] + np.arange(1.0, horizon + 1), span, changepoints), past.T @ past
+
+
+def _fit_one(one: History, horizon: int, ridge: float) -> tuple[np.ndarray, np.ndarray]:
+    X, ahead, products = _calendar(one.day.astype(np.int32).tobytes(), horizon)
+    if one.x.shape[1]:
+        mixed = X.T @ one.x
+        products = np.block([[products, mixed], [mixed.T, one.x.T @ one.x]])
+        X, ahead = np.hstack([X, one.x]), np.hstack([ahead, one.ahead])
+    scale = float(np.max(np.abs(one.y))) or 1.0
     penalty = np.full(X.shape[1], ridge)
     penalty[:2] = 1e-6
-    A = X.T @ X + np.diag(penalty)
-    beta = np.linalg.solve(A, X.T @ (y / scale))
-    resid = y / scale - X @ beta
-    s = float(np.std(resid, ddof=1)) if len(resid) > 1 else 0.0
-    out = future_dates(history, horizon)
-    fdays = days[-1] + out["step"].to_numpy(dtype=float)
-    fextra = future[list(regressors)].to_numpy(dtype=float) if regressors and future is not None else None
-    yhat = (_design(fdays, span, changepoints, fextra) @ beta) * scale
-    out["yhat"], out["yhat_lower"], out["yhat_upper"] = yhat, yhat - Z95 * s * scale, yhat + Z95 * s * scale
-    return floor_at_zero(out)
-
-
-def AdditiveModel(regressors: Sequence[str] = (), ridge: float = 1.0) -> GroupedModel:
+    beta = np.linalg.solve(products + np.diag(penalty), X.T @ (one.y / scale))
+    spread = float(np.std(one.y / scale - X @ beta, ddof=1)) if len(one.y) > 1 else 0.0
+    return ahead @ beta * scale, np.full(horizon, spread * scale)
+
+
+def fit_forecast(series: Sequence[History], horizon: int, ridge: float = 1.0) -> tuple[np.ndarray, np.ndarray]:
+    """Forecasts of several series and their standard errors, a row for each."""
+    yhat, spread = zip(*[_fit_one(one, horizon, ridge) for one in series], strict=True)
+    return np.array(yhat), np.array(spread)
+
+
+def AdditiveModel(regressors: Sequence[str] = (), ridge: float = 1.0) -> BatchedModel:
     """Trend plus weekly and yearly seasonality for every series; failed fits go to diagnostics."""
-    regs = list(regressors)
-    return GroupedModel("prophet", lambda h, f, n: fit_forecast(h, f, n, regs, ridge), min_rows=2, regressors=regs)
+    return BatchedModel("prophet", lambda some, h: fit_forecast(some, h, ridge), regressors=regressors)

@@ -129,12 +129,6 @@ class GroupedModel(ForecastModel):
         return self._last
 
 
-def floor_at_zero(out: pd.DataFrame) -> pd.DataFrame:
-    for c in ("yhat", "yhat_lower", "yhat_upper"):
-        out[c] = np.maximum(out[c].to_numpy(dtype=float), 0.0)
-    return out
-
-
 def future_dates(history: pd.DataFrame, horizon: int) -> pd.DataFrame:
     last = pd.Timestamp(history["ds"].iloc[-1])
     steps = np.arange(1, horizon + 1)

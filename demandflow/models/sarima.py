@@ -1,4 +1,4 @@
-"""Seasonal ARIMA with regressors, fitted per series with NumPy.
+"""Seasonal ARIMA with regressors, fitted for many series side by side with NumPy.
 
 Demand less the regressors' effect is differenced ``d`` times and ``D`` times at the
 season ``s``; the result ``w`` follows
@@ -10,35 +10,58 @@ autoregression's residuals. Gauss-Newton steps then minimise the conditional sum
 squares until it no longer falls. Neither stationarity nor invertibility is enforced. The
 interval uses the psi weights of the model with its differences (Box and Jenkins, 1970), so
 its width never shrinks with the step. All three outputs are floored at 0.
+
+Arrays hold one series per row, and all rows end on the last day. Shorter series begin with zeros, which is what
+the recursions take earlier values for. Each series has its own coefficients and stops when its own fit is done.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
-from statistics import NormalDist
 
 import numpy as np
-import pandas as pd
 
-from demandflow.models.grouped import GroupedModel, floor_at_zero, future_dates
+from demandflow.models.batched import BatchedModel, History
 
 Order = tuple[int, int, int]
 #: The fit ends when a step lowers the sum of squares by less than this share.
 TOLERANCE = 1e-7
+#: Series whose fits take a step together, so that their arrays stay in a processor's cache. One that is done makes room for the next.
+AT_ONCE = 12
 
 
 def _lag_polynomial(coefs: np.ndarray, lag: int) -> np.ndarray:
-    out = np.zeros(len(coefs) * lag + 1)
-    out[0] = 1.0
-    out[lag::lag] = coefs
+    out = np.zeros((len(coefs), coefs.shape[1] * lag + 1))
+    out[:, 0] = 1.0
+    out[:, lag::lag] = coefs
+    return out
+
+
+def _product(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The products of two polynomials, row by row."""
+    out = np.zeros((max(len(a), len(b)), a.shape[1] + b.shape[1] - 1))
+    for i in range(a.shape[1]):
+        out[:, i:i + b.shape[1]] += a[:, i:i + 1] * b
     return out
 
 
 def _parts(params: np.ndarray, order: Order, seasonal: Order, s: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The autoregressive polynomial in the lag operator, and the daily and seasonal moving-average coefficients."""
-    phi, sphi, theta, stheta = np.split(params, np.cumsum([order[0], seasonal[0], order[2]]))
-    return np.convolve(_lag_polynomial(-phi, 1), _lag_polynomial(-sphi, s)), theta, stheta
+    phi, sphi, theta, stheta = np.split(params, np.cumsum([order[0], seasonal[0], order[2]]), axis=1)
+    return _product(_lag_polynomial(-phi, 1), _lag_polynomial(-sphi, s)), theta, stheta
+
+
+def _filtered(z: np.ndarray, coefs: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """``coefs[0] z_t + coefs[1] z_(t-1) + ...`` from the first day with all its lags on, 0 before; series begin at ``first``."""
+    out = coefs[:, :1] * z
+    for lag in range(1, min(coefs.shape[1], z.shape[1])):
+        if coefs[:, lag].any():
+            out[:, lag:] += coefs[:, lag:lag + 1] * z[:, :-lag]
+    begin = first + coefs.shape[1] - 1
+    early = out[:, :begin.max()]
+    early[np.arange(early.shape[1]) < begin[:, None]] = 0.0
+    return out
 
 
 def _divided(z: np.ndarray, coefs: np.ndarray, lag: int) -> np.ndarray:
@@ -47,21 +70,26 @@ def _divided(z: np.ndarray, coefs: np.ndarray, lag: int) -> np.ndarray:
     A polynomial times its mirror image has even powers only. So both sides are filtered with the mirror
     image, which doubles the lags, until they exceed the series: a few passes over whole arrays in place of a loop over days.
     """
-    p, z = [1.0, *coefs.tolist()], z.copy()
-    while lag < len(z) and max(map(abs, p[1:]), default=0.0) > 1e-18:
-        # Of the mirror image's terms, those at odd places change sign.
-        terms = [(k * lag, -c if k % 2 else c) for k, c in enumerate(p) if k and k * lag < len(z)]
-        shifted = [c * z[:-back] for back, c in terms]
-        for (back, _), part in zip(terms, shifted, strict=True):
-            z[back:] += part
-        p = [-p[1] * p[1]] if len(p) == 2 else np.convolve(p, [-c if k % 2 else c for k, c in enumerate(p)])[2::2].tolist()
-        p, lag = [1.0, *p], 2 * lag
+    p, z = _lag_polynomial(coefs, 1), z.copy()
+    shifted = np.empty((p.shape[1] - 1, *z.shape))
+    while lag < z.shape[1] and (np.abs(p[:, 1:]) > 1e-18).any():
+        mirror = p * (-1.0) ** np.arange(p.shape[1])
+        backs = range(lag, min(p.shape[1] * lag, z.shape[1]), lag)
+        for k, back in enumerate(backs):
+            np.multiply(z[:, :-back], mirror[:, k + 1:k + 2], out=shifted[k, :, back:])
+        for k, back in enumerate(backs):
+            z[:, back:] += shifted[k, :, back:]
+        if p.shape[1] == 2:
+            p[:, 1] *= -p[:, 1]
+        else:
+            p = _product(p, mirror)[:, ::2]
+        lag *= 2
     return z
 
 
-def _residuals(w: np.ndarray, ar: np.ndarray, theta: np.ndarray, stheta: np.ndarray, s: int) -> np.ndarray:
-    """Residuals from the first row with all its lags on; earlier shocks count as 0."""
-    return _divided(_divided(np.convolve(w, ar)[len(ar) - 1:len(w)], stheta, s), theta, 1)
+def _residuals(w: np.ndarray, first: np.ndarray, ar: np.ndarray, theta: np.ndarray, stheta: np.ndarray, s: int) -> np.ndarray:
+    """Residuals from the first day with all its lags on; earlier shocks count as 0."""
+    return _divided(_divided(_filtered(w, ar, first), stheta, s), theta, 1)
 
 
 def _lagged(x: np.ndarray, lags: Sequence[int], start: int) -> np.ndarray:
@@ -83,86 +111,125 @@ def _first_guess(w: np.ndarray, order: Order, seasonal: Order, s: int) -> np.nda
     return np.linalg.lstsq(design, w[start:], rcond=None)[0]
 
 
+def _steps(slope: np.ndarray, e: np.ndarray) -> np.ndarray:
+    """The shortest least-squares solution of ``slope @ step = -e`` for each series."""
+    q, r = np.linalg.qr(slope)
+    inverse = np.linalg.pinv(r, rcond=np.finfo(float).eps * slope.shape[1])
+    return -(inverse @ (q.transpose(0, 2, 1) @ e[:, :, None]))[:, :, 0]
+
+
 def _least_squares(residuals, starts: Sequence[np.ndarray]) -> np.ndarray:
-    """Gauss-Newton from the best start; any step that lowers a finite sum of squares is taken."""
-    def loss(p):
+    """Gauss-Newton from each series' best start; any step that lowers a finite sum of squares is taken.
+
+    ``residuals(params, rows)`` has those of the series ``rows``.
+    """
+    def loss(p, rows):
         with np.errstate(all="ignore"):
-            value = float(np.sum(residuals(p) ** 2))
-        return value if np.isfinite(value) else np.inf
+            value = np.square(residuals(p, rows)).sum(axis=1)
+        return np.where(np.isfinite(value), value, np.inf)
 
-    best = min(starts, key=loss)
-    lowest = loss(best)
-    if not np.isfinite(lowest):
+    rows = np.arange(len(starts[0]))
+    losses = np.array([loss(p, rows) for p in starts])
+    best, lowest = np.array(starts)[losses.argmin(axis=0), rows], losses.min(axis=0)
+    if not np.isfinite(lowest).all():
         raise ValueError("no start of the fit has finite residuals")
-    while lowest > 0:
-        e = residuals(best)
-        size = 1e-6 * np.maximum(np.abs(best), 1.0)
-        slope = np.column_stack([(residuals(best + step) - e) / step.sum() for step in np.diag(size)])
-        if not np.all(np.isfinite(slope)):
-            break
-        direction = np.linalg.lstsq(slope, -e, rcond=None)[0]
-        tried = ((loss(p), p) for p in (best + direction / 2 ** k for k in range(12)))
-        value, params = next((t for t in tried if t[0] < lowest), (lowest, best))
-        gain, best, lowest = (lowest - value) / lowest, params, value
-        if gain < TOLERANCE:
-            break
+    todo = rows[lowest > 0]
+    while len(todo):
+        rows, later = todo[:AT_ONCE], todo[AT_ONCE:]
+        p = best[rows]
+        size = 1e-6 * np.maximum(np.abs(p), 1.0)
+        moved = np.concatenate([p[None], p + size * np.eye(p.shape[1])[:, None]])
+        with np.errstate(all="ignore"):
+            e, *others = residuals(moved.reshape(-1, p.shape[1]), np.tile(rows, len(moved))).reshape(len(moved), len(rows), -1)
+            slope = np.stack([(other - e) / size[:, i:i + 1] for i, other in enumerate(others)], axis=2)
+        fine = np.isfinite(slope).all(axis=(1, 2))
+        rows, p = rows[fine], p[fine]
+        direction, before, waiting = _steps(slope[fine], e[fine]), lowest[rows], np.arange(len(rows))
+        for halvings in ([0], [1, 2, 3], range(4, 12)):
+            tried = p[waiting] + direction[waiting] / 2.0 ** np.array(halvings)[:, None, None]
+            value = loss(tried.reshape(-1, p.shape[1]), np.tile(rows[waiting], len(tried))).reshape(len(tried), -1)
+            lower = value < before[waiting]
+            found, longest = np.flatnonzero(lower.any(axis=0)), lower.argmax(axis=0)
+            best[rows[waiting[found]]], lowest[rows[waiting[found]]] = tried[longest[found], found], value[longest[found], found]
+            waiting = np.delete(waiting, found)
+            if not len(waiting):
+                break
+        going = ((before - lowest[rows]) / before >= TOLERANCE) & (lowest[rows] > 0)
+        todo = np.concatenate([rows[going], later])
     return best
 
 
-def fit_coefficients(y: np.ndarray, x: np.ndarray, order: Order = (1, 1, 1), seasonal: Order = (1, 0, 1), s: int = 7) -> np.ndarray:
-    """Coefficients phi, Phi, theta, Theta, then one for each column of ``x``."""
+def _fit(y: np.ndarray, x: np.ndarray, first: np.ndarray, order: Order, seasonal: Order, s: int) -> np.ndarray:
+    """Coefficients of every series (rows of ``y``; ``x`` has a column per regressor last), which begins at its ``first``."""
     differences = _differences(order, seasonal, s)
-    lost = len(differences) - 1
-    w = np.convolve(y, differences)[lost:len(y)]
-    dx = np.column_stack([np.convolve(c, differences)[lost:len(y)] for c in x.T]) if x.shape[1] else np.zeros((len(w), 0))
+    begin, k = first + differences.shape[1] - 1, x.shape[2]
+    w = _filtered(y, differences, first)
+    dx = [_filtered(x[:, :, i], differences, first) for i in range(k)]
     n = order[0] + seasonal[0] + order[2] + seasonal[2]
-    rows = len(w) - order[0] - s * seasonal[0]
-    if rows <= n + x.shape[1]:
-        raise ValueError(f"{len(y)} rows are too few for {n + x.shape[1]} coefficients")
-    effect = np.linalg.lstsq(dx, w, rcond=None)[0] if x.shape[1] else np.zeros(0)
-    guess = _first_guess(w - dx @ effect, order, seasonal, s)
-    if not len(guess) + len(effect):
-        return np.zeros(0)
-    return _least_squares(
-        lambda p: _residuals(w - dx @ p[n:], *_parts(p[:n], order, seasonal, s), s),
-        [np.append(share * guess, effect) for share in (1.0, 0.5, 0.0)],
-    )
+    days = w.shape[1] - first
+    few = days - (begin - first) - order[0] - s * seasonal[0] <= n + k
+    if few.any():
+        raise ValueError(f"{days[few][0]} rows are too few for {n + k} coefficients")
+    if not n + k:
+        return np.zeros((len(y), 0))
+    guess, effect = np.zeros((len(y), n)), np.zeros((len(y), k))
+    for i, b in enumerate(begin):
+        flags = np.array([column[i, b:] for column in dx]).reshape(k, w.shape[1] - b).T
+        if k:
+            effect[i] = np.linalg.lstsq(flags, w[i, b:], rcond=None)[0]
+        guess[i] = _first_guess(w[i, b:] - (flags @ effect[i] if k else 0.0), order, seasonal, s)
+
+    def residuals(p: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        left = w[rows]
+        for i, column in enumerate(dx, n):
+            left -= column[rows] * p[:, i:i + 1]
+        return _residuals(left, begin[rows], *_parts(p[:, :n], order, seasonal, s), s)
+
+    return _least_squares(residuals, [np.hstack([share * guess, effect]) for share in (1.0, 0.5, 0.0)])
+
+
+def fit_coefficients(y: np.ndarray, x: np.ndarray, order: Order = (1, 1, 1), seasonal: Order = (1, 0, 1), s: int = 7) -> np.ndarray:
+    """Coefficients phi, Phi, theta, Theta of one series, then one for each column of ``x``."""
+    return _fit(y[None], x[None], np.zeros(1, int), order, seasonal, s)[0]
 
 
 def _differences(order: Order, seasonal: Order, s: int) -> np.ndarray:
-    once, season = _lag_polynomial(np.array([-1.0]), 1), _lag_polynomial(np.array([-1.0]), s)
-    return reduce(np.convolve, [once] * order[1] + [season] * seasonal[1], np.ones(1))
-
-
-def fit_forecast(history: pd.DataFrame, future: pd.DataFrame | None, horizon: int, season: int = 7, order: Order = (1, 1, 1),
-                 seasonal_order: Order = (1, 0, 1), level: float = 0.95, regressors: Sequence[str] = ()) -> pd.DataFrame:
-    y, x = history["y"].to_numpy(dtype=float), history[list(regressors)].to_numpy(dtype=float)
-    params = fit_coefficients(y, x, order, seasonal_order, season)
-    n = len(params) - x.shape[1]
-    ar, theta, stheta = _parts(params[:n], order, seasonal_order, season)
-    ma = np.convolve(_lag_polynomial(theta, 1), _lag_polynomial(stheta, season))
-    full = np.convolve(ar, _differences(order, seasonal_order, season))
-    level_series = y - x @ params[n:]
-    e = _residuals(level_series, full, theta, stheta, season)
+    once, season = _lag_polynomial(np.array([[-1.0]]), 1), _lag_polynomial(np.array([[-1.0]]), s)
+    return reduce(_product, [once] * order[1] + [season] * seasonal[1], np.ones((1, 1)))
+
+
+def fit_forecast(series: Sequence[History], horizon: int, season: int = 7, order: Order = (1, 1, 1),
+                 seasonal_order: Order = (1, 0, 1)) -> tuple[np.ndarray, np.ndarray]:
+    """Forecasts of several series and their standard errors, a row for each."""
+    days, k = max(len(one.y) for one in series), series[0].x.shape[1]
+    first = np.array([days - len(one.y) for one in series])
+    y, x = np.zeros((len(series), days)), np.zeros((len(series), days, k))
+    for i, one in enumerate(series):
+        y[i, first[i]:], x[i, first[i]:] = one.y, one.x
+    params = _fit(y, x, first, order, seasonal_order, season)
+    n = params.shape[1] - k
+    ar, theta, stheta = _parts(params[:, :n], order, seasonal_order, season)
+    ma = _product(_lag_polynomial(theta, 1), _lag_polynomial(stheta, season))
+    full = _product(ar, _differences(order, seasonal_order, season))
+    effect = params[:, n:, None]
+    level_series = y - (x @ effect)[:, :, 0] if k else y
+    e = _residuals(level_series, first, full, theta, stheta, season)
     # The recursion goes on with future shocks at 0; a unit shock's path gives the psi weights.
-    past, shocks = np.append(level_series, np.zeros(horizon)), np.zeros(len(y) + horizon)
-    shocks[len(y) - len(e):len(y)] = e
-    psi = np.append(ma, np.zeros(horizon))[:horizon]
+    ahead = np.zeros((len(series), horizon))
+    past, shocks = np.hstack([level_series, ahead]), np.hstack([e, ahead])
+    psi = np.hstack([ma, ahead])[:, :horizon]
     for h in range(horizon):
-        t = len(y) + h
-        back, moved = min(t, len(full) - 1), min(t, len(ma) - 1)
-        past[t] = ma[1:moved + 1] @ shocks[t - moved:t][::-1] - full[1:back + 1] @ past[t - back:t][::-1]
-        known = min(h, len(full) - 1)
-        psi[h] -= full[1:known + 1] @ psi[h - known:h][::-1]
-    half = NormalDist().inv_cdf(0.5 + level / 2) * np.sqrt(np.mean(e ** 2) * np.cumsum(psi ** 2))
-    out = future_dates(history, horizon)
-    yhat = past[len(y):] + (future[list(regressors)].to_numpy(dtype=float) @ params[n:] if regressors else 0.0)
-    out["yhat"], out["yhat_lower"], out["yhat_upper"] = yhat, yhat - half, yhat + half
-    return floor_at_zero(out)
+        t = days + h
+        back, moved, known = min(t, full.shape[1] - 1), min(t, ma.shape[1] - 1), min(h, full.shape[1] - 1)
+        past[:, t] = (ma[:, 1:moved + 1] * shocks[:, t - moved:t][:, ::-1]).sum(axis=1) - (
+            full[:, 1:back + 1] * past[:, t - back:t][:, ::-1]).sum(axis=1)
+        psi[:, h] -= (full[:, 1:known + 1] * psi[:, h - known:h][:, ::-1]).sum(axis=1)
+    variance = np.square(e).sum(axis=1) / (days - first - full.shape[1] + 1)
+    yhat = past[:, days:] + ((np.stack([one.ahead for one in series]) @ effect)[:, :, 0] if k else 0.0)
+    return yhat, np.sqrt(variance[:, None] * np.cumsum(psi ** 2, axis=1))
 
 
 def SeasonalArima(season: int = 7, order: Order = (1, 1, 1), seasonal_order: Order = (1, 0, 1), level: float = 0.95,
-                  regressors: Sequence[str] = ()) -> GroupedModel:
+                  regressors: Sequence[str] = ()) -> BatchedModel:
     """Seasonal ARIMA for every series, with an interval of the given level; series that cannot be fitted go to diagnostics."""
-    regs = list(regressors)
-    return GroupedModel("sarima", lambda h, f, n: fit_forecast(h, f, n, season, order, seasonal_order, level, regs), min_rows=2, regressors=regs)
+    return BatchedModel("sarima", lambda some, h: fit_forecast(some, h, season, order, seasonal_order), regressors=regressors, level=level)
