@@ -83,3 +83,10 @@ def test_csv_binds_columns_by_name(spark, tmp_path):
     r = df.first()
     assert df.columns == [f.name for f in STORE_REPORTS.fields]
     assert r.Store == 4 and r.Sales == 55 and r.Date == "2024-01-01"
+
+
+def test_reports_are_dealt_out_before_they_are_sorted(spark, feed, capsys):
+    curate.latest_report_per_day(curate.valid_reports(feed)).explain()
+    plan = capsys.readouterr().out
+    at_the_scan = plan.rsplit("Exchange", 1)[1]
+    assert "Window" in plan and "Sort" not in at_the_scan and "Window" not in at_the_scan
