@@ -22,8 +22,8 @@ from demandflow.models.grouped import GroupedModel
 from demandflow.session import ship_package
 
 #: Series handed to a model at once. A few fits need many more steps than most; the more series, the less those few run alone.
-#: Three years of demand of 1000 series take 9 MB.
-TOGETHER = 1000
+#: Three years of demand of 4000 series take 35 MB.
+TOGETHER = 4000
 
 
 class History(NamedTuple):

@@ -32,3 +32,16 @@ def test_a_small_history_is_fitted_on_all_cores(spark):
     found = additive.AdditiveModel().forecast(panel, ["store"], 3)
     assert found.count() == 120
     assert found.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+
+
+@pytest.mark.parametrize("lag", [1, 7])
+def test_residuals_of_many_series_follow_the_plain_recursion(lag):
+    rng = np.random.default_rng(lag)
+    z, coefs = rng.normal(size=(100, 5)), rng.uniform(-0.6, 0.6, (5, 2))
+    plain = z.copy()
+    for day in range(lag, len(z)):
+        plain[day] -= coefs[:, 0] * plain[day - lag]
+        if day >= 2 * lag:
+            plain[day] -= coefs[:, 1] * plain[day - 2 * lag]
+    sarima._divide(z, coefs, lag)
+    assert np.allclose(z, plain)
