@@ -25,6 +25,15 @@ def test_lags_and_rolling_means(spark):
     assert rows[0].lag_1 is None and rows[1].lag_1 == 1.0 and rows[28].lag_28 == 1.0 and rows[27].lag_28 is None
 
 
+def test_rolling_means_of_any_windows_skip_frames_with_unknown_demand(spark):
+    values = [1.5, 2.0, None, 4.0, 8.0, 16.0, 32.0, 64.0]
+    days = [(1, dt.date(2024, 1, 1 + i), v) for i, v in enumerate(values)]
+    p = spark.createDataFrame(days, "store long, ds date, y double")
+    got = features.with_rolling(p, ["store"], [2, 4]).orderBy("ds").collect()
+    assert [r.roll_2 for r in got] == [None, None, 1.75, None, None, 6.0, 12.0, 24.0]
+    assert [r.roll_4 for r in got] == [None] * 7 + [15.0]
+
+
 def test_training_rows_need_thirty_days(spark):
     p = panel_df(spark, series_rows(1, "2024-01-01", range(29)) + series_rows(2, "2024-01-01", range(30)))
     out = features.training_rows(features.feature_table(p)).collect()

@@ -49,6 +49,12 @@ def test_a_larger_feed_gets_more_groups_and_no_longer_fits(spark, monkeypatch):
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
 
 
+def test_a_small_feed_is_fitted_in_as_many_tasks_as_it_has_groups(spark, monkeypatch):
+    monkeypatch.setattr(gbm, "ROWS_TOGETHER", 100)
+    panel = spark.sql("SELECT s.id store, ds, CAST(day(ds) AS DOUBLE) y FROM range(12) s, (SELECT explode(sequence(DATE'2023-01-01', DATE'2023-07-19')) ds)")
+    assert BoostedTrees()._training_table(panel, ["store"]).rdd.getNumPartitions() == 24
+
+
 def test_thresholds_lie_between_values():
     x, y = np.array([[0.0] * 50 + [1.0] * 50]), np.array([0.0] * 50 + [1.0] * 50)
     trees, _ = grow(x, y, np.zeros(100, bool), 1, depth=2, step_size=0.1, tolerance=0.003, n_bins=32, min_rows=20, subset=1.0, seed=1)
