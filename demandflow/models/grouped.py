@@ -1,9 +1,10 @@
-"""Models fitted one series at a time on executors, through grouped pandas.
+"""Models fitted one series at a time on executors, by a function of pandas frames.
 
 Spark shuffles the training panel by the series keys, and each group (one
 series, at most one row per day) is fitted with NumPy inside the task, so
 fits run in parallel across the cluster and nothing passes through the
-driver. A fit that fails, or returns non-finite values, becomes a
+driver. Rows travel as Arrow tables; only what the fit itself reads becomes pandas, as
+each pandas call costs more than most fits of so few rows. A fit that fails, or returns non-finite values, becomes a
 diagnostics row instead of stopping the other series.
 """
 
@@ -13,6 +14,7 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,6 +22,8 @@ from pyspark.sql import types as T
 from demandflow.models.base import ForecastModel, check_horizon, forecast_frame
 from demandflow.session import ensure_checkpoint_dir, ship_package
 
+#: What a fit returns.
+FITTED = {"step": pa.int32(), "ds": pa.date32(), "yhat": pa.float64(), "yhat_lower": pa.float64(), "yhat_upper": pa.float64()}
 FitFunction = Callable[[pd.DataFrame, pd.DataFrame | None, int], pd.DataFrame]
 
 
@@ -71,46 +75,43 @@ class GroupedModel(ForecastModel):
         schema = _output_schema(_key_fields(hist, group_keys))
         fit, min_rows, regs = self._fit, self.min_rows, self.regressors
 
-        def one_series(key, pdf: pd.DataFrame, fut: pd.DataFrame | None) -> pd.DataFrame:
-            pdf = pdf.sort_values("ds").reset_index(drop=True)
-            key_vals = dict(zip(group_keys, key))
+        def one_series(key: tuple[pa.Scalar, ...], rows: pa.Table, fut: pd.DataFrame | None) -> pa.Table:
+            rows = rows.select(["ds", "y", *regs]).sort_by("ds")
             try:
-                if len(pdf) < min_rows:
-                    raise ValueError(f"needs {min_rows} rows, has {len(pdf)}")
+                if len(rows) < min_rows:
+                    raise ValueError(f"needs {min_rows} rows, has {len(rows)}")
                 if fut is not None:
                     fut = fut.rename(columns={f"_future_{r}": r for r in regs}).sort_values("step")
                     fut = fut[fut["step"].between(1, h)].reset_index(drop=True)
                 if regs and (fut is None or len(fut) != h or fut[regs].isna().to_numpy().any()):
                     raise ValueError(f"future regressors do not cover all {h} steps")
-                out = fit(pdf[["ds", "y", *regs]], fut, h)
-                vals = out[["yhat", "yhat_lower", "yhat_upper"]].to_numpy(dtype=float)
-                if len(out) != h or not np.all(np.isfinite(vals)):
+                out = fit(rows.to_pandas(), fut, h)
+                found = [pa.Array.from_pandas(out[c], type=kind, safe=False) for c, kind in FITTED.items()]
+                if len(out) != h or not all(np.isfinite(c.to_numpy(zero_copy_only=False)).all() for c in found[2:]):
                     raise ValueError("fit produced non-finite or missing forecasts")
-                out = out.assign(error=None)
+                error = None
             except Exception as err:  # one failing series must not stop the others
-                out = pd.DataFrame({"step": [0], "ds": [pdf["ds"].iloc[-1] if len(pdf) else None],
-                                    "yhat": [np.nan], "yhat_lower": [np.nan], "yhat_upper": [np.nan],
-                                    "error": [f"{type(err).__name__}: {err}"]})
-            for k, v in key_vals.items():
-                out[k] = v
-            return out[[f.name for f in schema.fields]]
+                found = [pa.array([v], kind) for v, kind in zip([0, rows["ds"][-1].as_py(), None, None, None], FITTED.values(), strict=True)]
+                error = f"{type(err).__name__}: {err}"
+            n = len(found[0])
+            return pa.table([*[pa.repeat(k, n) for k in key], *found, pa.repeat(pa.scalar(error, pa.string()), n)], names=schema.names)
 
         if future is None:
-            result = hist.groupBy(*group_keys).applyInPandas(lambda key, pdf: one_series(key, pdf, None), schema)
+            result = hist.groupBy(*group_keys).applyInArrow(lambda key, rows: one_series(key, rows, None), schema)
         else:
             # Future regressors travel under their own names: the two sides of a cogroup
             # must not share column names beyond the keys.
             fut = future.select(*keys, "step", *[F.col(r).alias(f"_future_{r}") for r in self.regressors])
             if "_series" in group_keys:
                 fut = fut.withColumn("_series", F.lit(0))
-            names = [f.name for f in schema.fields]
 
-            def paired(key, a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
-                if a.empty:
-                    return pd.DataFrame({n: [] for n in names})
-                return one_series(key, a, b)
+            def paired(key: tuple[pa.Scalar, ...], rows: pa.Table, told: pa.Table) -> pa.Table:
+                if not len(rows):  # planned days of a series without history
+                    kinds = [*[k.type for k in key], *FITTED.values(), pa.string()]
+                    return pa.table([pa.array([], kind) for kind in kinds], names=schema.names)
+                return one_series(key, rows, told.to_pandas())
 
-            result = hist.groupBy(*group_keys).cogroup(fut.groupBy(*group_keys)).applyInPandas(paired, schema)
+            result = hist.groupBy(*group_keys).cogroup(fut.groupBy(*group_keys)).applyInArrow(paired, schema)
         if "_series" in group_keys and not keys:
             result = result.drop("_series")
         return result
@@ -130,6 +131,5 @@ class GroupedModel(ForecastModel):
 
 
 def future_dates(history: pd.DataFrame, horizon: int) -> pd.DataFrame:
-    last = pd.Timestamp(history["ds"].iloc[-1])
-    steps = np.arange(1, horizon + 1)
-    return pd.DataFrame({"step": steps.astype("int32"), "ds": [(last + pd.Timedelta(days=int(s))).date() for s in steps]})
+    steps = np.arange(1, horizon + 1, dtype="int32")
+    return pd.DataFrame({"step": steps, "ds": (np.datetime64(history["ds"].iloc[-1], "D") + steps).tolist()})

@@ -216,3 +216,18 @@ def test_boosting_stops_when_held_back_weeks_gain_nothing(seasonal_panel):
     assert 1 <= model._fit(table)[1].getNumTrees < 60
     few_days = table.filter("not _held_back").limit(40)
     assert BoostedTrees(max_iter=2, min_instances=1)._fit(few_days)[1].getNumTrees == 2
+
+
+def test_registered_functions_cost_one_small_frame_a_series(spark):
+    """Rows of a series travel as Arrow tables; planned days of a store without history bring no forecast."""
+    def seen(history, future, h):
+        assert list(history.columns) == ["ds", "y", "promo"] and history["ds"].is_monotonic_increasing
+        return future_dates(history, h).assign(yhat=future["promo"] + history["y"].iloc[-1], yhat_lower=0.0, yhat_upper=99.0)
+
+    train = spark.sql("SELECT store, date_add(DATE'2024-01-05', -i) ds, CAST(5 - i AS DOUBLE) y, 0D promo FROM VALUES (1), (NULL) s(store), (SELECT explode(sequence(0, 4)) i)")
+    ahead = spark.sql("SELECT store, step, CAST(step AS DOUBLE) promo FROM VALUES (1), (2) s(store), (SELECT explode(sequence(1, 2)) step)")
+    model = GroupedModel("seen", seen, regressors=["promo"])
+    found = model.forecast(train, ["store"], 2, ahead)
+    assert "InPandas" not in found._jdf.queryExecution().toString()
+    assert [(r.store, r.step, str(r.ds), r.yhat) for r in found.orderBy("step").collect()] == [(1, 1, "2024-01-06", 6.0), (1, 2, "2024-01-07", 7.0)]
+    assert [(r.store, r.error) for r in model.diagnostics().collect()] == [(None, "ValueError: future regressors do not cover all 2 steps")]
